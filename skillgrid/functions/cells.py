@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skillgrid.functions.text import strip_spaces
 from skillgrid.schemas import MISSING_MARKERS
 
 CELLS_TYPE = "map<string,string>"
@@ -62,8 +61,3 @@ def cut_to_limit(text: Column, limit: int) -> Column:
     """Cut text whose excess over `limit` is all spaces back to the limit."""
     return F.when(F.char_length(text) > F.lit(limit), F.substring(text, 1, limit)).otherwise(text)
 
-
-__all__ = [
-    "CELLS_TYPE", "parse_cells", "cell", "present", "to_int", "to_date",
-    "over_limit", "cut_to_limit", "strip_spaces",
-]
