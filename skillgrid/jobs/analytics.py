@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skillgrid.jobs.common import tables
-from skillgrid.operators import competencies, matching, workforce
+from skillgrid.operators import competencies, marts, matching, sampling, similarity, workforce
 
 
 def site_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -100,3 +100,14 @@ def duplicate_stored_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def label_variants(spark: SparkSession, base: str) -> DataFrame:
     return workforce.label_variants(*tables(spark, base, "employees", "tasks"))
+
+
+def similar_employees_minhash(spark: SparkSession, base: str) -> DataFrame:
+    return similarity.similar_pairs_minhash(*tables(spark, base, "employees"))
+
+
+def sample_matrix_per_site(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """At most 100 matrix rows per site, a uniform sample repeatable by seed."""
+    matrix = marts.skills_matrix_from_tables(*tables(spark, base, "employees", "tasks"))
+    return sampling.sample_per_group(matrix, ["employee_country", "employee_factory"], ["employee_id", "task_id"],
+                            k=100, seed=seed)

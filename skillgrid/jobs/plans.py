@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.jobs.common import publish_and_read, tables
-from skillgrid.locations import output_root, run_folder
+from skillgrid.locations import ensure_checkpoint_dir, output_root, run_folder
 from skillgrid.operators import marts
 from skillgrid.operators.upsert import apply_drops
 from skillgrid.plans import publish as pub
@@ -31,8 +31,12 @@ def scheduled_refresh(spark: SparkSession, base: str) -> DataFrame:
 def matrix_delta(spark: SparkSession, base: str) -> DataFrame:
     """Pairs the drops add to or remove from the skills matrix."""
     employees, tasks, er, tr = tables(spark, base, "employees", "tasks", "employee_records", "task_records")
-    return refresh.matrix_delta(employees, tasks, apply_drops(employees, er, EMPLOYEES),
-                                apply_drops(tasks, tr, TASKS))
+    # Each loaded table feeds both sides of the after-matrix; a reliable
+    # checkpoint computes it once and cuts the lineage.
+    ensure_checkpoint_dir(spark)
+    after_employees = apply_drops(employees, er, EMPLOYEES).checkpoint()
+    after_tasks = apply_drops(tasks, tr, TASKS).checkpoint()
+    return refresh.matrix_delta(employees, tasks, after_employees, after_tasks)
 
 
 def export_matrix_by_country(spark: SparkSession, base: str) -> DataFrame:

@@ -96,13 +96,17 @@ def rows_with_violations(records: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def quarantine(records: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Raw rows that break a rule, with their original text and 'column:rule' list."""
-    parsed = with_cells(records)
-    v = violation_array(spec)
-    rules = F.array_sort(F.array_distinct(F.transform(v, lambda s: F.concat(s["column"], F.lit(":"), s["rule"]))))
-    out = parsed.select(*RAW_KEY, "received_at", "record", rules.alias("rules"))
-    return out.where(F.size("rules") > 0).select(
-        F.lit(spec.name).alias("entity"), *RAW_KEY, "received_at", "record", "rules")
+    """Raw rows that break a rule, with their original text and 'column:rule' list.
+
+    Built from the exploded violations rather than by filtering on the rule
+    array: a filter on an expression of the parsed cells would be pushed
+    below the parse and repeat it once per cell reference. Only bad rows
+    reach the grouping shuffle.
+    """
+    found = violations(records, spec, keep=("received_at", "record"))
+    grouped = found.groupBy(*RAW_KEY, "received_at", "record").agg(
+        F.array_sort(F.collect_set(F.concat(F.col("column"), F.lit(":"), F.col("rule")))).alias("rules"))
+    return grouped.select(F.lit(spec.name).alias("entity"), *RAW_KEY, "received_at", "record", "rules")
 
 
 def file_status(records: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -34,16 +34,25 @@ from skillgrid.schemas import EntitySpec
 FILE_ORDER = ("received_at", "source_file")
 
 
-def accepted_rows(records: DataFrame, spec: EntitySpec) -> DataFrame:
+def file_checks(checked: DataFrame) -> DataFrame:
+    """Per drop file: arrival, sheet-row slots and violation count, in one aggregate."""
+    return checked.groupBy("source_file").agg(
+        F.min("received_at").alias("received_at"),
+        F.max("sheet_row").alias("slots"),
+        F.sum("n_violations").alias("n_violations"))
+
+
+def accepted_rows(records: DataFrame, spec: EntitySpec, checked: DataFrame | None = None,
+                  files: DataFrame | None = None) -> DataFrame:
     """Conformed rows of the drop files that have no violation at all.
 
     Violations are counted per file with a grouped aggregate; the list of
     rejected files is at most one row per file, which adaptive execution
     broadcasts when it is small.
     """
-    checked = rows_with_violations(records, spec)
-    rejected = (checked.groupBy("source_file").agg(F.sum("n_violations").alias("n"))
-                .where(F.col("n") > 0).select("source_file"))
+    checked = checked if checked is not None else rows_with_violations(records, spec)
+    files = files if files is not None else file_checks(checked)
+    rejected = files.where(F.col("n_violations") > 0).select("source_file")
     return (checked.join(rejected, "source_file", "left_anti")
             .select("source_file", "sheet_row", "received_at", *conformed_columns(spec)))
 
@@ -52,15 +61,15 @@ def _order() -> Column:
     return F.struct(F.col("received_at"), F.col("source_file"), F.col("sheet_row"))
 
 
-def file_offsets(accepted: DataFrame) -> DataFrame:
-    """Per accepted file, the number of sheet-row slots taken by earlier files.
+def file_offsets(files: DataFrame) -> DataFrame:
+    """Per accepted file, the number of sheet-row slots taken by earlier accepted files.
 
     This window runs over one row per file, not per data row.
     """
-    per_file = accepted.groupBy("source_file").agg(
-        F.min("received_at").alias("received_at"), F.max("sheet_row").alias("slots"))
+    ok = files.where(F.col("n_violations") == 0)
     before = Window.orderBy(*FILE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    return per_file.select("source_file", F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("offset"))
+    return ok.select(F.col("source_file").alias("offset_file"),
+                     F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("offset"))
 
 
 def winners(accepted: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -77,47 +86,55 @@ def max_stored_id(stored: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def new_keys(stored: DataFrame, records: DataFrame, spec: EntitySpec,
-             accepted: DataFrame | None = None) -> DataFrame:
-    """Keys the accepted drops introduce, with their first row and new id.
+def _with_candidate_ids(win: DataFrame, files: DataFrame, base: int) -> DataFrame:
+    """Winners with the id each key gets if it turns out to be new.
 
     id = (largest stored id) + (sheet-row slots of earlier accepted files)
-    + (sheet_row of the first row). Distinct first rows get distinct ids,
-    increasing in drop order, with gaps and without any global sort of data
-    rows.
+    + (sheet_row of the key's first row). Distinct first rows get distinct
+    ids, increasing in drop order, with gaps, and without a global sort of
+    data rows.
     """
-    accepted = accepted if accepted is not None else accepted_rows(records, spec)
-    base = max_stored_id(stored)
-    w = winners(accepted, spec).join(stored.select(spec.key), spec.key, "left_anti")
-    offsets = file_offsets(accepted)
-    joined = w.join(offsets, w["first.source_file"] == offsets["source_file"], "left")
+    offsets = file_offsets(files)
+    joined = win.join(offsets, win["first.source_file"] == offsets["offset_file"], "left")
     return joined.select(
-        spec.key,
-        (F.lit(base) + F.col("offset") + F.col("first.sheet_row")).cast("bigint").alias("id"),
+        "*",
+        (F.lit(base) + F.col("offset") + F.col("first.sheet_row")).cast("bigint").alias("candidate_id"),
+        utc_wall_clock(F.col("first.received_at")).alias("first_at")).drop("offset_file", "offset")
+
+
+def _loaded_parts(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
+    checked = rows_with_violations(records, spec)
+    files = file_checks(checked)
+    win = winners(accepted_rows(records, spec, checked, files), spec)
+    return _with_candidate_ids(win, files, max_stored_id(stored))
+
+
+def new_keys(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Keys the accepted drops introduce, with their first row and new id."""
+    fresh = _loaded_parts(stored, records, spec).join(stored.select(spec.key), spec.key, "left_anti")
+    return fresh.select(
+        spec.key, F.col("candidate_id").alias("id"),
         F.col("first.source_file").alias("first_file"),
         F.col("first.sheet_row").alias("first_row"),
-        utc_wall_clock(F.col("first.received_at")).alias("first_at"))
+        "first_at")
 
 
 def apply_drops(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
     """The stored table after applying every drop file in order (see module doc)."""
-    accepted = accepted_rows(records, spec)
-    win = winners(accepted, spec)
-    fresh = new_keys(stored, records, spec, accepted).select(spec.key, "id", "first_at")
-    batch = win.join(fresh, spec.key, "left").select(
-        F.col(spec.key).alias("b_key"), "w", F.col("id").alias("new_id"), "first_at")
+    batch = _loaded_parts(stored, records, spec).select(
+        F.col(spec.key).alias("b_key"), "w", F.col("candidate_id").alias("new_id"), "first_at")
     s = stored.alias("s")
     joined = s.join(batch, F.col(f"s.{spec.key}") == F.col("b_key"), "full")
+    known = F.col(f"s.{spec.key}").isNotNull()
     in_batch = F.col("b_key").isNotNull()
     out = []
     for c in spec.stored_columns:
         if c == "id":
-            out.append(F.coalesce(F.col("s.id"), F.col("new_id")).alias("id"))
+            out.append(F.when(known, F.col("s.id")).otherwise(F.col("new_id")).alias("id"))
         elif c == spec.key:
             out.append(F.coalesce(F.col(f"s.{c}"), F.col("b_key")).alias(c))
         elif c in spec.audit_columns:
-            out.append(F.when(F.col("s.id").isNotNull() | F.col(f"s.{spec.key}").isNotNull(), F.col(f"s.{c}"))
-                       .otherwise(F.col("first_at")).alias(c))
+            out.append(F.when(known, F.col(f"s.{c}")).otherwise(F.col("first_at")).alias(c))
         else:
             out.append(F.when(in_batch, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     return joined.select(*out)
