@@ -111,3 +111,8 @@ def sample_matrix_per_site(spark: SparkSession, base: str, seed: int = 0) -> Dat
     matrix = marts.skills_matrix_from_tables(*tables(spark, base, "employees", "tasks"))
     return sampling.sample_per_group(matrix, ["employee_country", "employee_factory"], ["employee_id", "task_id"],
                             k=100, seed=seed)
+
+
+def competency_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Up to five competencies per employee suggested by their role's peers and tasks."""
+    return competencies.competency_suggestions(*tables(spark, base, "employees", "tasks"))

@@ -102,3 +102,48 @@ def approx_top_competencies(employees: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("mentions"), F.asc("competency"))).cast("int").alias("rank"),
         "competency", F.col("mentions").cast("bigint"))
+
+
+def competency_suggestions(employees: DataFrame, tasks: DataFrame, k: int = 5,
+                           peer_weight: float = 0.5, demand_weight: float = 0.5) -> DataFrame:
+    """Competencies an employee likely needs or holds but does not list.
+
+    Two signals per role, where a role is (position, country, factory):
+
+    * peers: the share of the role's employees who list the item, i.e. how
+      strongly the item co-occurs with the role;
+    * demand: the share of the role's tasks (required_position = position at
+      the site) that require the item.
+
+    score = peer_weight * peers + demand_weight * demand. For every employee,
+    the k best-scoring items of their role that they do not list are
+    suggested, ties by code point. Both signals are aggregated per role and
+    item before meeting the employees, and candidates are bounded by the
+    role's item vocabulary, so no employee-to-employee pairs are built.
+    """
+    role = ("position", "country", "factory")
+    emp = with_items(employees)
+    size = emp.groupBy(*role).agg(F.count(F.lit(1)).alias("role_size"))
+    held = (emp.select(*role, "id", F.explode(F.array_distinct("items")).alias("competency"))
+            .groupBy(*role, "competency").agg(F.count(F.lit(1)).alias("holders")))
+    peers = held.join(size, list(role)).select(
+        *role, "competency", (F.col("holders") / F.col("role_size")).alias("peers"))
+    task_role = tasks.select(F.col("required_position").alias("position"), "country", "factory",
+                             F.col("required_competency").alias("competency"))
+    role_tasks = task_role.groupBy(*role).agg(F.count(F.lit(1)).alias("role_tasks"))
+    demand = (task_role.groupBy(*role, "competency").agg(F.count(F.lit(1)).alias("n"))
+              .join(role_tasks, list(role))
+              .select(*role, "competency", (F.col("n") / F.col("role_tasks")).alias("demand")))
+    signals = peers.join(demand, [*role, "competency"], "full").select(
+        *role, "competency",
+        F.coalesce(F.col("peers"), F.lit(0.0)).alias("peers"),
+        F.coalesce(F.col("demand"), F.lit(0.0)).alias("demand"))
+    scored = signals.withColumn(
+        "score", F.lit(peer_weight) * F.col("peers") + F.lit(demand_weight) * F.col("demand"))
+    candidates = (emp.select("id", "employee_id", *role, "items").join(scored, list(role))
+                  .where(~F.array_contains(F.col("items"), F.col("competency"))))
+    order = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("competency"))
+    ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("employee_id", F.col("rank").cast("int"), "competency",
+                         F.col("score").cast("double"), F.col("peers").cast("double"),
+                         F.col("demand").cast("double"))
