@@ -116,3 +116,8 @@ def sample_matrix_per_site(spark: SparkSession, base: str, seed: int = 0) -> Dat
 def competency_suggestions(spark: SparkSession, base: str) -> DataFrame:
     """Up to five competencies per employee suggested by their role's peers and tasks."""
     return competencies.competency_suggestions(*tables(spark, base, "employees", "tasks"))
+
+
+def similar_employees(spark: SparkSession, base: str) -> DataFrame:
+    """The five employees with the most similar competency sets, per employee."""
+    return similarity.similar_top_k(*tables(spark, base, "employees"))

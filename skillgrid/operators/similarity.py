@@ -14,9 +14,10 @@ Jaccard index, so no false positive survives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillgrid.locations import ensure_checkpoint_dir
 from skillgrid.operators.matching import with_items
 
 
@@ -73,3 +74,104 @@ def similar_pairs_minhash(employees: DataFrame, threshold: float = 0.8, bands: i
               .select("country", "factory", "employee_a", "employee_b",
                       F.lit(1.0).cast("double").alias("estimated_jaccard")))
     return across.unionByName(within)
+
+
+def _token_ranks(sets: DataFrame) -> DataFrame:
+    """Global item order for prefix filtering: rarest first, ties by code point.
+
+    One row per distinct item, so this single ordering window runs over the
+    item vocabulary, not over employees.
+    """
+    freq = sets.select(F.explode("items").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    return freq.select("token", F.row_number().over(Window.orderBy("n", "token")).alias("token_rank"))
+
+
+def _prefix_length(size, t: float):
+    # |x| - ceil(t |x|) + 1, with ceil taken conservatively so that floating
+    # point never shortens a prefix.
+    return size - F.ceil(F.lit(t) * size - F.lit(1e-9)).cast("int") + 1
+
+
+def similar_top_k(employees: DataFrame, k: int = 5, thresholds: tuple[float, ...] = (0.8, 0.6, 0.4, 0.2)) -> DataFrame:
+    """For each employee, the k employees with the most similar competency sets.
+
+    Ranked by Jaccard descending, ties by employee id in code-point order;
+    only similarity > 0 counts. Computed exactly without comparing all pairs:
+
+    1. Employees with identical sets collapse into one distinct set carrying
+       its k+1 smallest member ids. Within a set every pair has Jaccard 1,
+       the best possible, so an employee's first picks are the other members
+       of their own set, by id.
+    2. A set still needing `need` more picks looks at other sets. For a
+       threshold t, prefix filtering finds every set pair with Jaccard >= t:
+       under one global item order (rarest first), such sets must share an
+       item within their first |x| - ceil(t |x|) + 1 items. Candidates are
+       verified exactly. If a set's `need`-th best verified candidate reaches
+       t, nothing unseen can beat or tie it, and the set is settled.
+    3. Unsettled sets go on to the next, lower threshold; the last round
+       (similarity > 0) joins on every shared item, for those sets only.
+
+    Sets are checkpointed between rounds to keep the lineage short.
+    """
+    ensure_checkpoint_dir(employees.sparkSession)
+    people = item_sets(employees)
+    by_id = Window.partitionBy("items").orderBy("employee_id")
+    firsts = (people.withColumn("r", F.row_number().over(by_id)).where(F.col("r") <= k + 1)
+              .groupBy("items").agg(F.array_sort(F.collect_list("employee_id")).alias("first_ids")))
+    sizes = people.groupBy("items").agg(F.count(F.lit(1)).alias("members"))
+    ranks = _token_ranks(sizes)
+    ordered = (sizes.select("items", F.explode("items").alias("token")).join(ranks, "token")
+               .groupBy("items").agg(F.array_sort(F.collect_list("token_rank")).alias("ranked")))
+    sets = (sizes.join(firsts, "items").join(ordered, "items")
+            .withColumn("size", F.size("items"))
+            .withColumn("need", F.lit(k) - F.least(F.lit(k), F.col("members") - 1))).checkpoint()
+
+    open_sets = sets.where(F.col("need") > 0).select("items", "ranked", "size", "need")
+    found_parts = []
+    for t in list(thresholds) + [None]:
+        if open_sets.isEmpty():
+            break
+        if t is None:
+            a_tokens = open_sets.select("items", "size", "need", F.explode("ranked").alias("tok"))
+            b_tokens = sets.select(F.col("items").alias("b_items"), F.col("size").alias("b_size"),
+                                   "first_ids", F.explode("ranked").alias("tok"))
+            floor = 0.0
+        else:
+            a_tokens = open_sets.select("items", "size", "need", F.explode(
+                F.slice("ranked", 1, _prefix_length(F.col("size"), t))).alias("tok"))
+            b_tokens = sets.select(F.col("items").alias("b_items"), F.col("size").alias("b_size"), "first_ids",
+                                   F.explode(F.slice("ranked", 1, _prefix_length(F.col("size"), t))).alias("tok"))
+            floor = t
+        pairs = (a_tokens.join(b_tokens, "tok").where(F.col("items") != F.col("b_items"))
+                 .select("items", "need", "b_items", "first_ids").dropDuplicates(["items", "b_items"])
+                 .withColumn("j", jaccard(F.col("items"), F.col("b_items")).cast("double"))
+                 .where((F.col("j") >= F.lit(floor)) & (F.col("j") > 0)))
+        picks = pairs.select("items", "need", "j", F.explode(F.slice("first_ids", 1, k)).alias("similar_employee_id"))
+        best = Window.partitionBy("items").orderBy(F.desc("j"), F.asc("similar_employee_id"))
+        top = (picks.withColumn("pick", F.row_number().over(best)).where(F.col("pick") <= F.col("need"))
+               .checkpoint())
+        if t is None:
+            found_parts.append(top.select("items", "pick", "similar_employee_id", "j"))
+            break
+        settled = (top.groupBy("items", "need").agg(F.count(F.lit(1)).alias("got"), F.min("j").alias("worst"))
+                   .where((F.col("got") >= F.col("need")) & (F.col("worst") >= F.lit(t))).select("items"))
+        found_parts.append(top.join(settled, "items", "left_semi").select("items", "pick", "similar_employee_id", "j"))
+        open_sets = open_sets.join(settled, "items", "left_anti").checkpoint()
+
+    own = people.join(sets.select("items", "first_ids"), "items").select(
+        "employee_id", "items",
+        F.slice(F.filter("first_ids", lambda x: x != F.col("employee_id")), 1, k).alias("own"))
+    own_rows = own.select("employee_id", F.posexplode("own").alias("p", "similar_employee_id")).select(
+        "employee_id", (F.col("p") + 1).alias("rank"), "similar_employee_id", F.lit(1.0).alias("jaccard"))
+    out = own_rows
+    if found_parts:
+        cross = found_parts[0]
+        for part in found_parts[1:]:
+            cross = cross.unionByName(part)
+        offset = own.select("employee_id", "items", F.size("own").alias("taken"))
+        cross_rows = offset.join(cross, "items").where(F.col("pick") + F.col("taken") <= k).select(
+            "employee_id", (F.col("pick") + F.col("taken")).alias("rank"), "similar_employee_id",
+            F.col("j").alias("jaccard"))
+        out = out.unionByName(cross_rows)
+    return out.select("employee_id", F.col("rank").cast("int"), "similar_employee_id",
+                      F.col("jaccard").cast("double"))
