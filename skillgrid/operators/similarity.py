@@ -92,7 +92,7 @@ def _prefix_length(size, t: float):
     return size - F.ceil(F.lit(t) * size - F.lit(1e-9)).cast("int") + 1
 
 
-def similar_top_k(employees: DataFrame, k: int = 5, thresholds: tuple[float, ...] = (0.8, 0.6, 0.4, 0.2)) -> DataFrame:
+def similar_top_k(employees: DataFrame, k: int = 5, thresholds: tuple[float, ...] = (0.5, 0.25)) -> DataFrame:
     """For each employee, the k employees with the most similar competency sets.
 
     Ranked by Jaccard descending, ties by employee id in code-point order;
@@ -122,44 +122,54 @@ def similar_top_k(employees: DataFrame, k: int = 5, thresholds: tuple[float, ...
     ranks = _token_ranks(sizes)
     ordered = (sizes.select("items", F.explode("items").alias("token")).join(ranks, "token")
                .groupBy("items").agg(F.array_sort(F.collect_list("token_rank")).alias("ranked")))
+    # The checkpoint fixes the rows, so the generated set ids stay stable;
+    # joins and de-duplication then run on integers instead of arrays.
     sets = (sizes.join(firsts, "items").join(ordered, "items")
             .withColumn("size", F.size("items"))
             .withColumn("need", F.lit(k) - F.least(F.lit(k), F.col("members") - 1))).checkpoint()
+    sets = sets.withColumn("sid", F.monotonically_increasing_id()).checkpoint()
+    set_items = sets.select("sid", "items")
 
-    open_sets = sets.where(F.col("need") > 0).select("items", "ranked", "size", "need")
+    open_sets = sets.where(F.col("need") > 0).select("sid", "ranked", "size", "need")
     found_parts = []
     for t in list(thresholds) + [None]:
         if open_sets.isEmpty():
             break
         if t is None:
-            a_tokens = open_sets.select("items", "size", "need", F.explode("ranked").alias("tok"))
-            b_tokens = sets.select(F.col("items").alias("b_items"), F.col("size").alias("b_size"),
-                                   "first_ids", F.explode("ranked").alias("tok"))
+            a_tok = F.explode("ranked")
+            b_tok = F.explode("ranked")
             floor = 0.0
         else:
-            a_tokens = open_sets.select("items", "size", "need", F.explode(
-                F.slice("ranked", 1, _prefix_length(F.col("size"), t))).alias("tok"))
-            b_tokens = sets.select(F.col("items").alias("b_items"), F.col("size").alias("b_size"), "first_ids",
-                                   F.explode(F.slice("ranked", 1, _prefix_length(F.col("size"), t))).alias("tok"))
+            a_tok = F.explode(F.slice("ranked", 1, _prefix_length(F.col("size"), t)))
+            b_tok = F.explode(F.slice("ranked", 1, _prefix_length(F.col("size"), t)))
             floor = t
-        pairs = (a_tokens.join(b_tokens, "tok").where(F.col("items") != F.col("b_items"))
-                 .select("items", "need", "b_items", "first_ids").dropDuplicates(["items", "b_items"])
-                 .withColumn("j", jaccard(F.col("items"), F.col("b_items")).cast("double"))
-                 .where((F.col("j") >= F.lit(floor)) & (F.col("j") > 0)))
-        picks = pairs.select("items", "need", "j", F.explode(F.slice("first_ids", 1, k)).alias("similar_employee_id"))
-        best = Window.partitionBy("items").orderBy(F.desc("j"), F.asc("similar_employee_id"))
+        a_tokens = open_sets.select("sid", "size", "need", a_tok.alias("tok"))
+        b_tokens = sets.select(F.col("sid").alias("b_sid"), F.col("size").alias("b_size"), b_tok.alias("tok"))
+        joined = a_tokens.join(b_tokens, "tok").where(F.col("sid") != F.col("b_sid"))
+        if t is not None:
+            # Size filter: Jaccard >= t needs t|A| <= |B| <= |A| / t.
+            joined = joined.where((F.col("b_size") >= F.lit(t) * F.col("size") - F.lit(1e-9))
+                                  & (F.col("b_size") * F.lit(t) <= F.col("size") + F.lit(1e-9)))
+        pairs = joined.select("sid", "need", "b_sid").dropDuplicates(["sid", "b_sid"])
+        a_items = set_items.withColumnRenamed("items", "a_items")
+        b_items = sets.select(F.col("sid").alias("b_sid"), F.col("items").alias("b_items"), "first_ids")
+        scored = (pairs.join(a_items, "sid").join(b_items, "b_sid")
+                  .withColumn("j", jaccard(F.col("a_items"), F.col("b_items")).cast("double"))
+                  .where((F.col("j") >= F.lit(floor)) & (F.col("j") > 0)))
+        picks = scored.select("sid", "need", "j", F.explode(F.slice("first_ids", 1, k)).alias("similar_employee_id"))
+        best = Window.partitionBy("sid").orderBy(F.desc("j"), F.asc("similar_employee_id"))
         top = (picks.withColumn("pick", F.row_number().over(best)).where(F.col("pick") <= F.col("need"))
                .checkpoint())
         if t is None:
-            found_parts.append(top.select("items", "pick", "similar_employee_id", "j"))
+            found_parts.append(top.select("sid", "pick", "similar_employee_id", "j"))
             break
-        settled = (top.groupBy("items", "need").agg(F.count(F.lit(1)).alias("got"), F.min("j").alias("worst"))
-                   .where((F.col("got") >= F.col("need")) & (F.col("worst") >= F.lit(t))).select("items"))
-        found_parts.append(top.join(settled, "items", "left_semi").select("items", "pick", "similar_employee_id", "j"))
-        open_sets = open_sets.join(settled, "items", "left_anti").checkpoint()
+        settled = (top.groupBy("sid", "need").agg(F.count(F.lit(1)).alias("got"), F.min("j").alias("worst"))
+                   .where((F.col("got") >= F.col("need")) & (F.col("worst") >= F.lit(t))).select("sid"))
+        found_parts.append(top.join(settled, "sid", "left_semi").select("sid", "pick", "similar_employee_id", "j"))
+        open_sets = open_sets.join(settled, "sid", "left_anti").checkpoint()
 
-    own = people.join(sets.select("items", "first_ids"), "items").select(
-        "employee_id", "items",
+    own = people.join(sets.select("items", "sid", "first_ids"), "items").select(
+        "employee_id", "sid",
         F.slice(F.filter("first_ids", lambda x: x != F.col("employee_id")), 1, k).alias("own"))
     own_rows = own.select("employee_id", F.posexplode("own").alias("p", "similar_employee_id")).select(
         "employee_id", (F.col("p") + 1).alias("rank"), "similar_employee_id", F.lit(1.0).alias("jaccard"))
@@ -168,8 +178,8 @@ def similar_top_k(employees: DataFrame, k: int = 5, thresholds: tuple[float, ...
         cross = found_parts[0]
         for part in found_parts[1:]:
             cross = cross.unionByName(part)
-        offset = own.select("employee_id", "items", F.size("own").alias("taken"))
-        cross_rows = offset.join(cross, "items").where(F.col("pick") + F.col("taken") <= k).select(
+        offset = own.select("employee_id", "sid", F.size("own").alias("taken"))
+        cross_rows = offset.join(cross, "sid").where(F.col("pick") + F.col("taken") <= k).select(
             "employee_id", (F.col("pick") + F.col("taken")).alias("rank"), "similar_employee_id",
             F.col("j").alias("jaccard"))
         out = out.unionByName(cross_rows)
