@@ -145,3 +145,8 @@ def employee_transfers(spark: SparkSession, base: str) -> DataFrame:
 def deadline_shifts(spark: SparkSession, base: str) -> DataFrame:
     tasks, recs = tables(spark, base, "tasks", "task_records")
     return upsert.deadline_shifts(tasks, recs, TASKS)
+
+
+def drop_rejection_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Why each rejected drop file was rejected: violations per column and rule."""
+    return _both(spark, base, records.rejection_reasons)

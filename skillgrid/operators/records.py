@@ -175,3 +175,15 @@ def keys_not_in_drops(stored: DataFrame, records: DataFrame, spec: EntitySpec) -
     mentioned = with_cells(records).select(_typed(key_field).alias(spec.key)).where(
         F.col(spec.key).isNotNull()).distinct()
     return stored.join(mentioned, spec.key, "left_anti")
+
+
+def rejection_reasons(records: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Per rejected drop file, the number of violations of each column and rule.
+
+    Every violation rejects its whole file, so this is the feedback a sender
+    needs: which columns broke which rules, and how often.
+    """
+    found = violations(records, spec, keep=("received_at",))
+    return found.groupBy("source_file", "column", "rule").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("violations")
+    ).select(F.lit(spec.name).alias("entity"), "source_file", "received_at", "column", "rule", "violations")

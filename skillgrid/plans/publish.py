@@ -31,6 +31,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a path (scheme included), as listings return it."""
+    fs, hpath, _ = _fs(spark, path)
+    return hpath.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
 def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version folders of a table that carry the success marker, oldest first."""
     fs, hpath, jvm = _fs(spark, table_dir)
@@ -65,7 +71,7 @@ def publish(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (
     writer.parquet(path)
     if register_view:
         df.sparkSession.read.schema(df.schema).parquet(path).createOrReplaceTempView(name)
-    return path
+    return qualified(df.sparkSession, path)
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:

@@ -271,3 +271,16 @@ def test_replaying_an_accepted_file_changes_nothing(spark):
     cols = [c for c in EMPLOYEES.stored_columns if c != "id"]
     assert Counter(tuple(r) for r in once.select(*cols).collect()) == Counter(
         tuple(r) for r in twice.select(*cols).collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rejection_reasons_match_model(spark, inputs, folder):
+    got = Counter()
+    for r in _rows(loads.drop_rejection_reasons(spark, data_dir(folder))):
+        got[(r["entity"], r["source_file"], r["column"], r["rule"])] += r["violations"]
+    want = Counter()
+    for spec, _, raw in ENTITIES:
+        for r in inputs(folder, raw):
+            for column, rule in model.violations(r["record"], spec):
+                want[(spec.name, r["source_file"], column, rule)] += 1
+    assert got == want
