@@ -103,6 +103,17 @@ TASKS = EntitySpec(
 
 ENTITIES = {EMPLOYEES.name: EMPLOYEES, TASKS.name: TASKS}
 
+# Spark types of the stored tables, in column order.
+STORED_SCHEMAS = {
+    "employees": ("id bigint, country string, factory string, department string, team string, "
+                  "employee_full_name string, employee_id string, position string, age int, gender string, "
+                  "competencies string, planned_vacation_date date, created_at timestamp_ntz, "
+                  "updated_at timestamp_ntz"),
+    "tasks": ("id bigint, task_id string, task_name string, department string, team string, factory string, "
+              "country string, required_competency string, required_position string, deadline date, "
+              "created_at timestamp_ntz"),
+}
+
 # Columns of the staging projections, in published order.
 EMPLOYEES_STAGING_COLUMNS = EMPLOYEES.stored_columns[:12]
 TASKS_STAGING_COLUMNS = TASKS.stored_columns[:10] + ("created_at_local",)

@@ -59,3 +59,38 @@ def test_employee_documents_keep_nulls_and_text(spark):
         for c in marts.EMPLOYEES_STAGING_COLUMNS:
             want = r[c].isoformat() if c == "planned_vacation_date" and r[c] is not None else r[c]
             assert doc[c] == want, (c, doc[c], want)
+
+
+def test_ensure_tables_is_idempotent(spark):
+    from skillgrid.plans.refresh import ensure_tables
+
+    root = tempfile.mkdtemp(prefix="tables-")
+    first = ensure_tables(spark, root)
+    again = ensure_tables(spark, root)
+    assert first == again
+    employees = spark.read.parquet(first["employees"])
+    assert employees.count() == 0 and employees.columns[0] == "id"
+    assert dict(employees.dtypes)["created_at"] == "timestamp_ntz"
+
+
+def test_no_data_run_changes_no_stored_table(spark):
+    from skillgrid.plans.refresh import scheduled_refresh
+
+    base = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="nodata-")
+    employees, tasks = read_table(spark, base, "employees"), read_table(spark, base, "tasks")
+    drops = read_table(spark, base, "employee_records")
+    empty_tasks = read_table(spark, base, "task_records").limit(0)
+    matrix = scheduled_refresh(employees, tasks, drops, empty_tasks, root)
+    assert latest_version(spark, root, "employees") is None
+    assert matrix.count() == marts.skills_matrix_from_tables(employees, tasks).count()
+
+
+def test_records_from_json_keeps_order_and_case(spark):
+    from skillgrid.sources.documents import records_from_json
+
+    # Made-up batch text for the test.
+    batch = spark.createDataFrame([("b1", '[{"Team": "A", "team": "x"}, {"Team": null}, {"Other": 1}]')],
+                                  "batch string, body string")
+    rows = records_from_json(batch, "body", ("Team", "Other")).collect()
+    assert [(r["row_seq"], r["Team"], r["Other"]) for r in rows] == [(1, "A", None), (2, None, None), (3, None, "1")]
