@@ -8,7 +8,9 @@ the shared kiosk account on the request side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.functions.time import utc_date
@@ -115,8 +117,10 @@ def approx_daily_active_accounts(logins: DataFrame, accounts: DataFrame, lg_conf
 
 # ---------------------------------------------------------------- registration
 
-def _missing(df: DataFrame):
-    return F.greatest(*[F.col(f).isNull() | (F.col(f) == F.lit("")) for f in REGISTRATION_FIELDS])
+def _missing() -> Column:
+    """True when any registration field is null or the empty string."""
+    flags = [F.col(f).isNull() | (F.col(f) == F.lit("")) for f in REGISTRATION_FIELDS]
+    return reduce(lambda a, b: a | b, flags)
 
 
 def register_accounts(requests: DataFrame, accounts: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -133,6 +137,10 @@ def register_accounts(requests: DataFrame, accounts: DataFrame, max_rounds: int
     decided, and none was accepted. Every later undecided request sharing a
     key with it is then rejected. Each round accepts at least the earliest
     undecided request, so the loop ends; on real data a few rounds suffice.
+    A chain of requests that each block the next needs one round per link;
+    no parallel method avoids that in general, because the sequential rule
+    computes the lexicographically first maximal matching between names and
+    employee ids, a P-complete problem.
     Each round costs two grouped minimums and two anti joins, and the
     undecided set is checkpointed to the session's checkpoint folder so the
     lineage does not grow with the rounds.
@@ -141,8 +149,8 @@ def register_accounts(requests: DataFrame, accounts: DataFrame, max_rounds: int
     """
     ensure_checkpoint_dir(requests.sparkSession)
     base = requests.select("request_seq", *REGISTRATION_FIELDS)
-    missing = base.where(_missing(base)).withColumn("outcome", F.lit(MISSING_FIELD))
-    valid = base.where(~_missing(base))
+    missing = base.where(_missing()).withColumn("outcome", F.lit(MISSING_FIELD))
+    valid = base.where(~_missing())
 
     taken_names = accounts.select(F.col("user_name").alias("name")).distinct()
     taken_ids = accounts.select(F.col("employee_id").alias("eid")).distinct()

@@ -81,7 +81,7 @@ def resent_files(records: DataFrame, entity: str) -> DataFrame:
         F.lit(entity).alias("entity"), "source_file", "original_file", "copies")
 
 
-def late_files(records: DataFrame, entity: str, levels: int = 56) -> DataFrame:
+def late_files(records: DataFrame, entity: str) -> DataFrame:
     """Files that landed after some file saved later than them.
 
     overtaken(f) = #{g : received_g < received_f and modified_g > modified_f},
@@ -92,11 +92,17 @@ def late_files(records: DataFrame, entity: str, levels: int = 56) -> DataFrame:
     index is (v >> l) + 1. Each file contributes one "member" row per level
     and asks one "query" row per zero bit; within a block, a running count
     ordered by arrival time gives the members that arrived strictly earlier.
-    That is O(files x levels) rows, partitioned by (level, block).
+    That is O(files x levels) rows, partitioned by (level, block), where the
+    number of levels is the bit length of the range of save times (one
+    scalar aggregate to find it).
     """
-    f = files(records).select(
+    per_file = files(records)
+    low, high = per_file.agg(F.min(F.unix_micros("file_modified_at")),
+                             F.max(F.unix_micros("file_modified_at"))).first()
+    levels = max(1, int(high - low).bit_length()) if low is not None else 1
+    f = per_file.select(
         "source_file", "file_modified_at", "received_at",
-        (F.unix_micros("file_modified_at") + F.lit(1 << 54)).alias("v"),
+        (F.unix_micros("file_modified_at") - F.lit(low if low is not None else 0)).alias("v"),
         F.unix_micros("received_at").alias("arrival"))
     lv = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
     block = F.expr("shiftright(v, level)")

@@ -58,3 +58,25 @@ def test_lookup_and_hourly_streams_survive_a_restart(spark):
         want[hour] = (attempts + 1, distinct, unknown)
     got = {r["hour_start"]: (r["attempts"], r["distinct_names"], r["unknown_attempts"]) for r in hourly.collect()}
     assert got == {h: (a, len(d), u) for h, (a, d, u) in want.items()}
+
+
+def test_unknown_name_burst_is_flagged_once_per_window(spark):
+    import datetime as dt
+
+    scratch = tempfile.mkdtemp(prefix="bursts-")
+    t0 = dt.datetime(2026, 7, 1, 10, 0, 0)
+    # Made-up login attempts for the test: six tries of an unknown name in one
+    # ten-minute window from two clients, four tries in the next window, a
+    # known name tried often, and an empty name tried five times.
+    rows = [(i, t0 + dt.timedelta(minutes=i), "guess", f"10.0.0.{i % 2}") for i in range(6)]
+    rows += [(10 + i, t0 + dt.timedelta(minutes=10 + i), "guess", "10.0.0.9") for i in range(4)]
+    rows += [(20 + i, t0 + dt.timedelta(minutes=i), "kiosk", "10.0.0.5") for i in range(8)]
+    rows += [(30 + i, t0 + dt.timedelta(minutes=20 + i), "", None) for i in range(5)]
+    attempts = spark.createDataFrame(rows, "attempt_id bigint, attempted_at timestamp, user_name string, client_ip string")
+    source = os.path.join(scratch, "attempts")
+    attempts.coalesce(1).write.parquet(source)
+    accounts = spark.createDataFrame([("kiosk", "E1", "h")], "user_name string, employee_id string, password_hash string")
+    got = logins.login_unknown_user_bursts(spark, source, accounts, os.path.join(scratch, "log"),
+                                           os.path.join(scratch, "ckpt")).collect()
+    assert sorted((r["window_start"], r["user_name"], r["attempts"], r["clients"]) for r in got) == [
+        (t0, "guess", 6, 2), (t0 + dt.timedelta(minutes=20), "", 5, 0)]
