@@ -64,12 +64,20 @@ def _order() -> Column:
 def file_offsets(files: DataFrame) -> DataFrame:
     """Per accepted file, the number of sheet-row slots taken by earlier accepted files.
 
-    This window runs over one row per file, not per data row.
+    Computed in two levels so that no window holds every file: within each
+    arrival day a window over that day's files (days run in parallel), plus
+    the slots of all earlier days from a running sum over one row per day.
     """
-    ok = files.where(F.col("n_violations") == 0)
-    before = Window.orderBy(*FILE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    return ok.select(F.col("source_file").alias("offset_file"),
-                     F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("offset"))
+    day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).alias("day")
+    ok = files.where(F.col("n_violations") == 0).select("source_file", "received_at", "slots", day)
+    earlier_today = Window.partitionBy("day").orderBy(*FILE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    within = ok.select("source_file", "day",
+                       F.coalesce(F.sum("slots").over(earlier_today), F.lit(0)).alias("within_day"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = ok.groupBy("day").agg(F.sum("slots").alias("day_slots")).select(
+        "day", F.coalesce(F.sum("day_slots").over(earlier_days), F.lit(0)).alias("before_day"))
+    return within.join(per_day, "day").select(
+        F.col("source_file").alias("offset_file"), (F.col("before_day") + F.col("within_day")).alias("offset"))
 
 
 def winners(accepted: DataFrame, spec: EntitySpec) -> DataFrame:
