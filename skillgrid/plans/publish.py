@@ -31,6 +31,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path (scheme included), as listings return it."""
     fs, hpath, _ = _fs(spark, path)

@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skillgrid.operators.accounts import accepted_accounts, register_accounts
-from skillgrid.plans.publish import SUCCESS_MARKER, complete_versions
+from skillgrid.plans.publish import SUCCESS_MARKER, complete_versions, path_exists
 from skillgrid.sources.streams import parquet_stream
-from skillgrid.streaming.drops import _exists
 
 REQUESTS_SCHEMA = ("request_seq bigint, requested_at timestamp, user_name string, "
                    "employee_id string, password_hash string")
@@ -29,7 +28,7 @@ def stream_registrations(spark: SparkSession, requests_path: str, accounts: Data
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         target = f"{accounts_dir}/v=batch-{batch_id:012d}"
-        if _exists(spark, f"{target}/{SUCCESS_MARKER}"):
+        if path_exists(spark, f"{target}/{SUCCESS_MARKER}"):
             return
         versions = complete_versions(spark, accounts_dir)
         current = spark.read.parquet(versions[-1]) if versions else accounts

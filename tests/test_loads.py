@@ -284,3 +284,17 @@ def test_rejection_reasons_match_model(spark, inputs, folder):
             for column, rule in model.violations(r["record"], spec):
                 want[(spec.name, r["source_file"], column, rule)] += 1
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_matches_model(spark, inputs, folder):
+    got = {(r["entity"], r["source_file"], r["sheet_row"]): (r["record"], r["rules"])
+           for r in _rows(loads.quarantine_bad_rows(spark, data_dir(folder)))}
+    want = {}
+    for spec, _, raw in ENTITIES:
+        for r in inputs(folder, raw):
+            found = model.violations(r["record"], spec)
+            if found:
+                want[(spec.name, r["source_file"], r["sheet_row"])] = (
+                    r["record"], sorted(f"{c}:{rule}" for c, rule in found))
+    assert got == want
