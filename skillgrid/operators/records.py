@@ -95,6 +95,18 @@ def rows_with_violations(records: DataFrame, spec: EntitySpec) -> DataFrame:
     return parsed.select("*", F.size(violation_array(spec)).alias("n_violations"))
 
 
+def checked_rows(records: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Raw rows reduced to their typed business columns and violation count.
+
+    One projection over the parsed cells: everything a load needs (the
+    per-file gate and the upsert values) without the parsed map, so it is
+    compact enough to persist when several outputs of one run read it.
+    """
+    parsed = with_cells(records)
+    return parsed.select(*RAW_KEY, "received_at", *conformed_columns(spec),
+                         F.size(violation_array(spec)).alias("n_violations"))
+
+
 def quarantine(records: DataFrame, spec: EntitySpec) -> DataFrame:
     """Raw rows that break a rule, with their original text and 'column:rule' list.
 
@@ -109,13 +121,14 @@ def quarantine(records: DataFrame, spec: EntitySpec) -> DataFrame:
     return grouped.select(F.lit(spec.name).alias("entity"), *RAW_KEY, "received_at", "record", "rules")
 
 
-def file_status(records: DataFrame, spec: EntitySpec) -> DataFrame:
+def file_status(records: DataFrame, spec: EntitySpec, checked: DataFrame | None = None) -> DataFrame:
     """Per drop file: arrival time, rows received, violations, and SUCCESS / REJECTED.
 
     A file with any violation is rejected whole; rows_processed counts every
-    row of an accepted file, duplicates and unchanged rows included.
+    row of an accepted file, duplicates and unchanged rows included. Pass
+    `checked` (from `checked_rows`) to reuse rows already checked.
     """
-    per_row = rows_with_violations(records, spec)
+    per_row = checked if checked is not None else rows_with_violations(records, spec)
     per_file = per_row.groupBy("source_file").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("rows_received"),

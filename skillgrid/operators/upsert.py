@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions.time import utc_wall_clock
-from skillgrid.operators.records import conformed_columns, rows_with_violations
+from skillgrid.operators.records import checked_rows
 from skillgrid.schemas import EntitySpec
 
 FILE_ORDER = ("received_at", "source_file")
@@ -50,11 +50,11 @@ def accepted_rows(records: DataFrame, spec: EntitySpec, checked: DataFrame | Non
     rejected files is at most one row per file, which adaptive execution
     broadcasts when it is small.
     """
-    checked = checked if checked is not None else rows_with_violations(records, spec)
+    checked = checked if checked is not None else checked_rows(records, spec)
     files = files if files is not None else file_checks(checked)
     rejected = files.where(F.col("n_violations") > 0).select("source_file")
     return (checked.join(rejected, "source_file", "left_anti")
-            .select("source_file", "sheet_row", "received_at", *conformed_columns(spec)))
+            .select("source_file", "sheet_row", "received_at", *spec.columns))
 
 
 def _order() -> Column:
@@ -110,11 +110,13 @@ def _with_candidate_ids(win: DataFrame, files: DataFrame, base: int) -> DataFram
         utc_wall_clock(F.col("first.received_at")).alias("first_at")).drop("offset_file", "offset")
 
 
-def _loaded_parts(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
-    checked = rows_with_violations(records, spec)
+def _loaded_parts(stored: DataFrame, records: DataFrame, spec: EntitySpec,
+                  checked: DataFrame | None = None) -> DataFrame:
+    checked = checked if checked is not None else checked_rows(records, spec)
     files = file_checks(checked)
-    win = winners(accepted_rows(records, spec, checked, files), spec)
-    return _with_candidate_ids(win, files, max_stored_id(stored))
+    rejected = files.where(F.col("n_violations") > 0).select("source_file")
+    accepted = checked.join(rejected, "source_file", "left_anti")
+    return _with_candidate_ids(winners(accepted, spec), files, max_stored_id(stored))
 
 
 def new_keys(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -127,9 +129,14 @@ def new_keys(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFra
         "first_at")
 
 
-def apply_drops(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
-    """The stored table after applying every drop file in order (see module doc)."""
-    batch = _loaded_parts(stored, records, spec).select(
+def apply_drops(stored: DataFrame, records: DataFrame, spec: EntitySpec,
+                checked: DataFrame | None = None) -> DataFrame:
+    """The stored table after applying every drop file in order (see module doc).
+
+    Pass `checked` (from `checked_rows`, typically persisted) when the same
+    run also reports on the drops, so each raw row is parsed once.
+    """
+    batch = _loaded_parts(stored, records, spec, checked).select(
         F.col(spec.key).alias("b_key"), "w", F.col("candidate_id").alias("new_id"), "first_at")
     s = stored.alias("s")
     joined = s.join(batch, F.col(f"s.{spec.key}") == F.col("b_key"), "full")
