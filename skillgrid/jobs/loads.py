@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,17 +102,25 @@ def loaded_tasks(spark: SparkSession, base: str) -> DataFrame:
     return upsert.apply_drops(tasks, recs, TASKS)
 
 
+def _load_and_report(spark: SparkSession, base: str, spec, stored_name: str, raw_name: str) -> DataFrame:
+    """Publish the per-file report and the loaded table, parsing each raw row once."""
+    stored, recs = tables(spark, base, stored_name, raw_name)
+    checked = records.checked_rows(recs, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_and_read(spark, records.file_status(recs, spec, checked), f"{spec.name[:-1]}_load_report")
+        return publish_and_read(spark, upsert.apply_drops(stored, recs, spec, checked), stored_name)
+    finally:
+        checked.unpersist()
+
+
 def load_employee_drops(spark: SparkSession, base: str) -> DataFrame:
     """Load every employee drop, publish the new employees table and the file report."""
-    recs = tables(spark, base, "employee_records")[0]
-    publish_and_read(spark, records.file_status(recs, EMPLOYEES), "employee_load_report")
-    return publish_and_read(spark, loaded_employees(spark, base), "employees")
+    return _load_and_report(spark, base, EMPLOYEES, "employees", "employee_records")
 
 
 def load_task_drops(spark: SparkSession, base: str) -> DataFrame:
-    recs = tables(spark, base, "task_records")[0]
-    publish_and_read(spark, records.file_status(recs, TASKS), "task_load_report")
-    return publish_and_read(spark, loaded_tasks(spark, base), "tasks")
+    """Load every task drop, publish the new tasks table and the file report."""
+    return _load_and_report(spark, base, TASKS, "tasks", "task_records")
 
 
 def new_employee_ids(spark: SparkSession, base: str) -> DataFrame:
