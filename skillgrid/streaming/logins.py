@@ -77,18 +77,46 @@ def login_attempts_hourly(spark: SparkSession, logins_path: str, accounts: DataF
         F.sum("unknown_attempts").cast("bigint").alias("unknown_attempts"))
 
 
+def _emit_complete_windows(unknown: DataFrame, emitted_path: str, checkpoint: str, threshold: int,
+                           minutes: int, delay: str):
+    """Append each burst window once, when the watermark says it is complete.
+
+    Two chained aggregations in append mode: per (window, name, client), then
+    per (window, name). Rows later than the watermark no longer change what
+    was emitted; the exact table keeps counting them.
+    """
+    per_client = (unknown.withWatermark("attempted_at", delay)
+                  .groupBy(F.window("attempted_at", f"{minutes} minutes").alias("w"), "user_name", "client_ip")
+                  .agg(F.count(F.lit(1)).alias("attempts")))
+    per_name = per_client.groupBy("w", "user_name").agg(
+        F.sum("attempts").cast("bigint").alias("attempts"), F.count("client_ip").alias("clients"))
+    bursts = per_name.where(F.col("attempts") >= threshold).select(
+        F.col("w.start").alias("window_start"), "user_name", "attempts", "clients")
+    return (bursts.writeStream.outputMode("append").format("parquet")
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(emitted_path))
+
+
 def login_unknown_user_bursts(spark: SparkSession, logins_path: str, accounts: DataFrame,
                               log_path: str, checkpoint: str, threshold: int = 5,
-                              minutes: int = 10) -> DataFrame:
-    """Tumbling windows in which one unknown, non-null name is tried `threshold` times or more."""
+                              minutes: int = 10, emitted_path: str | None = None,
+                              emit_delay: str = "10 minutes") -> DataFrame:
+    """Tumbling windows in which one unknown, non-null name is tried `threshold` times or more.
+
+    The returned answer counts every row however late (exact keyed state,
+    no watermark). With `emitted_path`, a second stream over the same
+    source also appends each burst window once it is complete, i.e. once
+    the watermark (latest attempt seen minus `emit_delay`) has passed the
+    window's end, for consumers that act on a window only once.
+    """
     flagged = with_known_flag(read_login_stream(spark, logins_path), accounts)
     unknown = flagged.where(F.col("user_name").isNotNull() & ~F.col("known"))
     per_client = unknown.groupBy(F.window("attempted_at", f"{minutes} minutes").alias("w"),
                                  "user_name", "client_ip").agg(F.count(F.lit(1)).alias("attempts"))
     per_client = per_client.select(F.col("w.start").alias("window_start"), "user_name", "client_ip", "attempts")
     _drain(_update_log(per_client, log_path, checkpoint))
+    if emitted_path:
+        _drain(_emit_complete_windows(unknown, emitted_path, f"{checkpoint}-emitted", threshold, minutes, emit_delay))
     state = latest_updates(spark, log_path, ["window_start", "user_name", "client_ip"])
     per_name = state.groupBy("window_start", "user_name").agg(
         F.sum("attempts").cast("bigint").alias("attempts"), F.count("client_ip").alias("clients"))
     return per_name.where(F.col("attempts") >= threshold)
-

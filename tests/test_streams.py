@@ -76,7 +76,12 @@ def test_unknown_name_burst_is_flagged_once_per_window(spark):
     source = os.path.join(scratch, "attempts")
     attempts.coalesce(1).write.parquet(source)
     accounts = spark.createDataFrame([("kiosk", "E1", "h")], "user_name string, employee_id string, password_hash string")
+    emitted = os.path.join(scratch, "emitted")
     got = logins.login_unknown_user_bursts(spark, source, accounts, os.path.join(scratch, "log"),
-                                           os.path.join(scratch, "ckpt")).collect()
+                                           os.path.join(scratch, "ckpt"), emitted_path=emitted).collect()
     assert sorted((r["window_start"], r["user_name"], r["attempts"], r["clients"]) for r in got) == [
         (t0, "guess", 6, 2), (t0 + dt.timedelta(minutes=20), "", 5, 0)]
+    # The last attempt is at t0 + 24 min, so the watermark stands at t0 + 14 min:
+    # only the first window is complete and emitted.
+    done = spark.read.parquet(emitted).collect()
+    assert [(r["window_start"], r["user_name"], r["attempts"], r["clients"]) for r in done] == [(t0, "guess", 6, 2)]
