@@ -81,11 +81,17 @@ def file_offsets(files: DataFrame) -> DataFrame:
 
 
 def winners(accepted: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Per key: the values of its last accepted row and its first accepted row."""
+    """Per key: the values of its last accepted row and its first accepted row.
+
+    When the rows carry their file's id `offset`, the first row keeps it too.
+    """
     values = F.struct(*[F.col(c) for c in spec.value_columns])
+    first = [F.col("received_at"), F.col("source_file"), F.col("sheet_row")]
+    if "offset" in accepted.columns:
+        first.append(F.col("offset"))
     return accepted.groupBy(spec.key).agg(
         F.max_by(values, _order()).alias("w"),
-        F.min(_order()).alias("first"))
+        F.min(F.struct(*first)).alias("first"))
 
 
 def max_stored_id(stored: DataFrame) -> int:
@@ -94,29 +100,29 @@ def max_stored_id(stored: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def _with_candidate_ids(win: DataFrame, files: DataFrame, base: int) -> DataFrame:
-    """Winners with the id each key gets if it turns out to be new.
+def _loaded_parts(stored: DataFrame, records: DataFrame, spec: EntitySpec,
+                  checked: DataFrame | None = None) -> DataFrame:
+    """Winners of the accepted files, with the id each key gets if it is new.
+
+    The accepted rows are the checked rows joined to the per-file table of
+    accepted files, which also carries each file's id offset; rejected
+    files have no entry there, so the inner join drops them. That table has
+    one row per file and is broadcast when small; otherwise adaptive
+    execution splits a hot file on the row side.
 
     id = (largest stored id) + (sheet-row slots of earlier accepted files)
     + (sheet_row of the key's first row). Distinct first rows get distinct
     ids, increasing in drop order, with gaps, and without a global sort of
     data rows.
     """
-    offsets = file_offsets(files)
-    joined = win.join(offsets, win["first.source_file"] == offsets["offset_file"], "left")
-    return joined.select(
-        "*",
-        (F.lit(base) + F.col("offset") + F.col("first.sheet_row")).cast("bigint").alias("candidate_id"),
-        utc_wall_clock(F.col("first.received_at")).alias("first_at")).drop("offset_file", "offset")
-
-
-def _loaded_parts(stored: DataFrame, records: DataFrame, spec: EntitySpec,
-                  checked: DataFrame | None = None) -> DataFrame:
     checked = checked if checked is not None else checked_rows(records, spec)
-    files = file_checks(checked)
-    rejected = files.where(F.col("n_violations") > 0).select("source_file")
-    accepted = checked.join(rejected, "source_file", "left_anti")
-    return _with_candidate_ids(winners(accepted, spec), files, max_stored_id(stored))
+    offsets = file_offsets(file_checks(checked)).withColumnRenamed("offset_file", "source_file")
+    accepted = checked.join(offsets, "source_file", "inner")
+    base = max_stored_id(stored)
+    return winners(accepted, spec).select(
+        "*",
+        (F.lit(base) + F.col("first.offset") + F.col("first.sheet_row")).cast("bigint").alias("candidate_id"),
+        utc_wall_clock(F.col("first.received_at")).alias("first_at"))
 
 
 def new_keys(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
