@@ -7,4 +7,4 @@ competencies. Every operator is a function from DataFrames to DataFrames;
 `skillgrid.jobs` wires them to the stored tables as runnable jobs.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
