@@ -121,3 +121,8 @@ def competency_suggestions(spark: SparkSession, base: str) -> DataFrame:
 def similar_employees(spark: SparkSession, base: str) -> DataFrame:
     """The five employees with the most similar competency sets, per employee."""
     return similarity.similar_top_k(*tables(spark, base, "employees"))
+
+
+def task_load_per_candidate(spark: SparkSession, base: str) -> DataFrame:
+    """Tasks due per role and week, against the employees who can take them."""
+    return matching.task_load_per_candidate(*tables(spark, base, "employees", "tasks"))

@@ -142,3 +142,20 @@ def vacation_deadline_clash(employees: DataFrame, tasks: DataFrame, window_days:
         vac.alias("planned_vacation_date"),
         due.alias("deadline"),
         F.datediff(due, vac).cast("int").alias("days_before_deadline"))
+
+
+def task_load_per_candidate(employees: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per role (required position at a site) and deadline week: tasks due, candidates, load.
+
+    week_start is the Monday on or before the deadline. tasks_per_candidate
+    is null when the role has no candidate. Tasks are counted per role and
+    week and employees per role before the join, so it shuffles aggregates
+    only.
+    """
+    week = F.date_trunc("week", F.col("deadline")).cast("date").alias("week_start")
+    due = tasks.groupBy(*SITE, "required_position", week).agg(F.count(F.lit(1)).alias("tasks"))
+    out = due.join(employee_counts_by_key(employees), list(TASK_MATCH_KEYS), "left")
+    candidates = F.coalesce(F.col("candidates"), F.lit(0)).cast("bigint")
+    return out.select(
+        *SITE, "required_position", "week_start", "tasks", candidates.alias("candidates"),
+        F.when(candidates > 0, F.col("tasks") / candidates).cast("double").alias("tasks_per_candidate"))
