@@ -41,7 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(jobs))
+        width = max(len(n) for n in jobs)
+        for name, fn in jobs.items():
+            print(f"{name:{width}}  {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
     if args.job not in jobs or not args.folder:
         parser.error(f"unknown job or missing folder; jobs: {', '.join(jobs)}")

@@ -13,18 +13,22 @@ from skillgrid.schemas import EMPLOYEES, TASKS
 
 
 def conform_employee_records(spark: SparkSession, base: str) -> DataFrame:
+    """Raw employee rows as typed employee columns, headers matched exactly, missing markers as null."""
     return records.conform(*tables(spark, base, "employee_records"), EMPLOYEES)
 
 
 def conform_task_records(spark: SparkSession, base: str) -> DataFrame:
+    """Raw task rows as typed task columns, headers matched exactly, missing markers as null."""
     return records.conform(*tables(spark, base, "task_records"), TASKS)
 
 
 def check_employee_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every rule violation in the raw employee rows: one row per row, column and rule."""
     return records.violations(*tables(spark, base, "employee_records"), EMPLOYEES)
 
 
 def check_task_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every rule violation in the raw task rows: one row per row, column and rule."""
     return records.violations(*tables(spark, base, "task_records"), TASKS)
 
 
@@ -43,10 +47,12 @@ def quarantine_bad_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Drop files whose headers differ from the expected ones: missing and unknown headers."""
     return _both(spark, base, records.header_drift)
 
 
 def load_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per drop file of both entities: rows received and processed, violations, SUCCESS or REJECTED."""
     return _both(spark, base, records.file_status)
 
 
@@ -62,31 +68,37 @@ def check_inputs_present(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_employee_records(spark: SparkSession, base: str) -> DataFrame:
+    """Per employee id seen in the drops, the raw row that arrived last and how many rows named it."""
     return records.latest_records(*tables(spark, base, "employee_records"), EMPLOYEES)
 
 
 def employees_not_in_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Stored employees that no drop row mentions, for review since loads never delete."""
     employees, recs = tables(spark, base, "employees", "employee_records")
     return records.keys_not_in_drops(employees, recs, EMPLOYEES).select(
         "employee_id", "country", "factory", "created_at")
 
 
 def drop_volume_by_site(spark: SparkSession, base: str) -> DataFrame:
+    """Raw drop rows per entity, UTC day and site, with each site's share of the day."""
     emp, tsk = tables(spark, base, "employee_records", "task_records")
     return drops.drop_volume_by_site(emp, "employees").unionByName(drops.drop_volume_by_site(tsk, "tasks"))
 
 
 def landing_lag_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per entity and UTC arrival day: files, rows, lower-median and largest save-to-arrival lag."""
     emp, tsk = tables(spark, base, "employee_records", "task_records")
     return drops.landing_lag_daily(emp, "employees").unionByName(drops.landing_lag_daily(tsk, "tasks"))
 
 
 def late_files(spark: SparkSession, base: str) -> DataFrame:
+    """Drop files that landed after some file saved later than them, with how many overtook them."""
     emp, tsk = tables(spark, base, "employee_records", "task_records")
     return drops.late_files(emp, "employees").unionByName(drops.late_files(tsk, "tasks"))
 
 
 def resent_files(spark: SparkSession, base: str) -> DataFrame:
+    """Drop files that repeat an earlier file row for row, with the earliest original and copy count."""
     emp, tsk = tables(spark, base, "employee_records", "task_records")
     return drops.resent_files(emp, "employees").unionByName(drops.resent_files(tsk, "tasks"))
 
@@ -98,6 +110,7 @@ def loaded_employees(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loaded_tasks(spark: SparkSession, base: str) -> DataFrame:
+    """The tasks table after every drop, not written anywhere."""
     tasks, recs = tables(spark, base, "tasks", "task_records")
     return upsert.apply_drops(tasks, recs, TASKS)
 
@@ -124,17 +137,20 @@ def load_task_drops(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_employee_ids(spark: SparkSession, base: str) -> DataFrame:
+    """New employee ids the accepted drops introduce, with their first row and assigned id."""
     employees, recs = tables(spark, base, "employees", "employee_records")
     return upsert.new_keys(employees, recs, EMPLOYEES).select("employee_id", "id", "first_file", "first_row")
 
 
 def drop_change_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per accepted drop file: keys inserted, updated and left unchanged."""
     employees, tasks, er, tr = tables(spark, base, "employees", "tasks", "employee_records", "task_records")
     return upsert.drop_change_counts(employees, er, EMPLOYEES).unionByName(
         upsert.drop_change_counts(tasks, tr, TASKS))
 
 
 def changed_columns(spark: SparkSession, base: str) -> DataFrame:
+    """How often each business column of employees and tasks changed for known keys across the drops."""
     employees, tasks, er, tr = tables(spark, base, "employees", "tasks", "employee_records", "task_records")
     return upsert.changed_columns(employees, er, EMPLOYEES).unionByName(
         upsert.changed_columns(tasks, tr, TASKS))
@@ -147,11 +163,13 @@ def employee_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def employee_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Employee versions whose site or position changed, with the old and new values."""
     employees, recs = tables(spark, base, "employees", "employee_records")
     return upsert.transfers(upsert.history(employees, recs, EMPLOYEES))
 
 
 def deadline_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Tasks whose deadline the drops moved: how often, from what, to what, net days."""
     tasks, recs = tables(spark, base, "tasks", "task_records")
     return upsert.deadline_shifts(tasks, recs, TASKS)
 

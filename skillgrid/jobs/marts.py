@@ -22,11 +22,13 @@ def skills_matrix_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def employees_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the staging projection of employees: business and id columns, no audit times."""
     (employees,) = tables(spark, base, "employees")
     return publish_and_read(spark, marts.employees_staging(employees), "employees_staging")
 
 
 def tasks_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the staging projection of tasks, creation time shown as Moscow local time."""
     (tasks,) = tables(spark, base, "tasks")
     return publish_and_read(spark, marts.tasks_staging(tasks), "tasks_staging")
 
@@ -38,20 +40,24 @@ def employees_mart(spark: SparkSession, base: str) -> DataFrame:
 
 
 def competence(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the numbered competency list, one row per item, in alphabetical order."""
     (employees,) = tables(spark, base, "employees")
     return publish_and_read(spark, marts.competence(employees), "competence")
 
 
 def has_competencies(spark: SparkSession, base: str) -> DataFrame:
+    """Employees whose competency list is neither null nor empty; blanks are kept."""
     (employees,) = tables(spark, base, "employees")
     return marts.has_competencies(employees)
 
 
 def competency_row_id(spark: SparkSession, base: str) -> DataFrame:
+    """The competence rows with the MD5 row id of employee id and competency joined."""
     (employees,) = tables(spark, base, "employees")
     return marts.competence(employees, with_row_id=True)
 
 
 def table_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stored row counts of the employees and tasks tables."""
     employees, tasks = tables(spark, base, "employees", "tasks")
     return workforce.table_counts(employees, tasks)
