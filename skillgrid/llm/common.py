@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from skillgrid.locations import ensure_checkpoint_dir
 
-#: The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITESPACE = " \t\n\x0b\x0c\r"
+#: What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:
-    """The words of a text, runs of anything but WHITESPACE; null has none."""
-    one_space = F.translate(F.coalesce(text, F.lit("")), WHITESPACE, " " * len(WHITESPACE))
-    return F.filter(F.split(one_space, " "), lambda w: w != "")
+    """The words of a text, runs of anything but SPACES; null has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
 def word_count(text: Column) -> Column:

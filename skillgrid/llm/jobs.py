@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.llm import near_duplicates
+from skillgrid.llm import mixing, near_duplicates, packing
+from skillgrid.llm.common import stored, word_count
 from skillgrid.sources.tables import read_table
 
 
@@ -13,3 +16,23 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the near-duplicate group it belongs to."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, base, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """What the training mix takes of each document and when, in order of first use."""
+    sized = stored(read_table(spark, base, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words")))
+    placed = mixing.place_documents(sized, size="words")
+    return (placed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"))
+
+
+def packed_documents(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """Every token piece of every document and its place in a training sequence of 2048 tokens.
+
+    `tokenizer` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    return packing.pack(read_table(spark, base, "documents"), tokenizer or default_tokenizer())
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
