@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.llm import mixing, near_duplicates, packing
+from skillgrid.llm import mixing, near_duplicates, packing, quality_rules
 from skillgrid.llm.common import stored, word_count
 from skillgrid.sources.tables import read_table
 
@@ -36,3 +36,10 @@ def packed_documents(spark: SparkSession, base: str, tokenizer: str | None = Non
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def judged_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's counts, its distances from its language, and whether the quality rules keep it."""
+    judged = quality_rules.judge_documents(read_table(spark, base, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "character_distance", "word_distance")
