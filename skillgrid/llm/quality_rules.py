@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from skillgrid.llm.common import SPACES, stored, words
 
-CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"\s", r"[.,;:?'()-]")
+#: Lower-case letters and white space come first; then these, then all other characters.
+OTHER_CLASSES = (r"[.,;:?'()-]", r"\p{Lu}", r"\p{Nd}")
 COMMON_WORDS = 24
+#: The words that make up most of a language's text are short.
+LONGEST_COMMON_WORD = 5
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -31,24 +34,37 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda a, x: a + x)
 
 
-def _character_counts(text: Column) -> Column:
-    """Characters of each class, and last all others."""
-    found = [F.length(text) - F.length(F.regexp_replace(text, F.lit(f"(?:{c})+"), F.lit(""))) for c in CHARACTER_CLASSES]
-    rest = F.length(text)
-    for n in found:
-        rest = rest - n
-    return F.transform(F.array(*found, rest), lambda n: n.cast("double"))
+def _with_words(docs: DataFrame) -> DataFrame:
+    """Adds __words, word_chars, n_symbols and __characters: how many characters of each class `text` has.
 
-
-def _distance(counts: Column, shares: Column) -> Column:
-    """Jensen-Shannon distance, in bits, between counts and a reference's shares."""
+    Each class is taken out of what the ones before have left, so only the
+    first, which covers most of a text in long runs, has to read all of it.
+    """
+    text = F.coalesce("text", F.lit(""))
+    step = docs.withColumns({"__words": words(F.col("text")), "__length": F.length(text).cast("double"),
+                             "__rest": F.regexp_replace(text, r"[a-z\s\p{Ll}]+", "")})
+    step = step.withColumn("word_chars", F.length(F.array_join("__words", "")).cast("bigint"))
+    spaces = F.col("__length") - F.col("word_chars")
+    step = step.withColumns({"n_symbols": F.regexp_count("__rest", F.lit("[#*$%&|<>]")).cast("bigint"),
+                             "__n0": F.col("word_chars") - F.length("__rest").cast("double"), "__n1": spaces})
+    counts = ["__n0", "__n1"]
+    for members in OTHER_CLASSES:
+        counts.append(f"__n{len(counts)}")
+        step = (step.withColumn("__less", F.regexp_replace("__rest", f"{members}+", ""))
+                .withColumn(counts[-1], (F.length("__rest") - F.length("__less")).cast("double"))
+                .drop("__rest").withColumnRenamed("__less", "__rest"))
+    return step.withColumn("__characters", F.array(*counts, F.length("__rest").cast("double"))).drop("__rest", *counts)
+
+
+def _distance(counts: Column, total: Column, shares: Column) -> Column:
+    """Jensen-Shannon distance, in bits, between counts that sum to `total` and a reference's shares."""
     def part(p, q):
         middle = (p + q) / 2
         return (F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
                 + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0))
 
-    total = F.greatest(_total(counts), F.lit(1.0))
-    divergence = _total(F.zip_with(counts, shares, lambda n, q: part(n / total, q))) / 2
+    ratios = F.transform(counts, lambda n: n / F.greatest(total, F.lit(1)))
+    divergence = _total(F.zip_with(ratios, shares, part)) / 2
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
@@ -60,16 +76,17 @@ def language_references(docs: DataFrame) -> DataFrame:
     without any word has no row.
     """
     texts = docs.select(F.coalesce("lang", F.lit("")).alias("language"), F.coalesce("text", F.lit("")).alias("text"))
-    classes = range(len(CHARACTER_CLASSES) + 1)
-    characters = texts.withColumn("n", _character_counts(F.col("text"))).groupBy("language").agg(
-        F.array(*[F.sum(F.get("n", F.lit(i))) for i in classes]).alias("sums"))
-    counted = texts.select("language", F.explode(words(F.col("text"))).alias("word")).groupBy("language", "word").count()
-    totals = counted.groupBy("language").agg(F.sum("count").alias("all_words"))
+    classes = range(len(OTHER_CLASSES) + 3)
+    characters = _with_words(texts).groupBy("language").agg(
+        F.array(*[F.sum(F.get("__characters", F.lit(i))) for i in classes]).alias("sums"),
+        F.sum(F.size("__words")).alias("all_words"))
+    short = F.filter(words(F.col("text")), lambda w: F.length(w) <= LONGEST_COMMON_WORD)
+    counted = texts.select("language", F.explode(short).alias("word")).groupBy("language", "word").count()
     by_count = Window.partitionBy("language").orderBy(F.desc("count"), "word")
     top = counted.withColumn("nth", F.row_number().over(by_count)).where(F.col("nth") <= COMMON_WORDS)
     common = top.groupBy("language").agg(F.array_sort(F.collect_list(F.struct("nth", "word", "count"))).alias("top"))
     shares = F.transform("top", lambda t: t["count"] / F.col("all_words"))
-    return (characters.join(totals, "language").join(common, "language").select(
+    return (characters.join(common, "language").select(
         "language", F.transform("sums", lambda n: n / _total(F.col("sums"))).alias("character_shares"),
         F.col("top.word").alias("common_words"),
         F.concat(shares, F.array(F.greatest(F.lit(0.0), 1 - _total(shares)))).alias("word_shares")))
@@ -80,18 +97,16 @@ def _with_counts(docs: DataFrame) -> DataFrame:
     next, which keeps the optimizer from building them anew for every use."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    step = docs.withColumns({
-        "__words": words(F.col("text")), "__lines": lines,
-        "word_chars": F.length(F.regexp_replace(text, SPACES, "")).cast("bigint"),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint")})
-    at = lambda i, k: F.get("__words", i + k)
-    windows = F.when(F.size("__words") >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("__words") - WINDOW, F.lit(0))),
-        lambda i: F.xxhash64(*[at(i, k) for k in range(WINDOW)]))).otherwise(F.array().cast("array<bigint>"))
+    step = _with_words(docs).withColumn("__lines", lines)
+    pair, rest = (lambda a, b: F.xxhash64(a, b)), (lambda c, k: F.slice(c, k + 1, F.greatest(F.size(c) - k, F.lit(0))))
     step = step.withColumns({
         "n_words": F.size("__words").cast("bigint"),
         "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("bigint"),
-        "__windows": windows}).drop("__lines")
+        "__pairs": F.zip_with("__words", rest("__words", 1), pair)}).drop("__lines")
+    # Two pairs and a word make a window; the last few start too late to be whole.
+    fours = F.zip_with("__pairs", rest("__pairs", 2), pair)
+    fives = F.zip_with(fours, rest("__words", 4), pair)
+    step = step.withColumn("__windows", F.slice(fives, 1, F.greatest(F.size("__words") - WINDOW + 1, F.lit(0)))).drop("__pairs")
     # Sorted by hash, windows that occur again lie side by side. Most texts have none and skip the sort.
     some_again = F.size(F.array_distinct("__windows")) < F.size("__windows")
     step = step.withColumn("__sorted", F.when(some_again, F.sort_array(F.transform(
@@ -127,16 +142,16 @@ def judge_documents(docs: DataFrame, references: DataFrame | None = None) -> Dat
         known = F.broadcast(known)
     counted = _with_counts(docs).join(known, F.coalesce("lang", F.lit("")) == F.col("__language"), "left")
     common = F.col("__known.common_words")
-    counted = counted.withColumn("__common", F.filter("__words", lambda w: F.array_contains(common, w)))
+    counted = counted.withColumn("__common", F.filter("__words", lambda w: (
+        (F.length(w) <= LONGEST_COMMON_WORD) & F.array_contains(common, w))))
     each = F.transform(common, lambda c: (F.size("__common") - F.size(F.array_remove("__common", c))).cast("double"))
     word_counts = F.concat(each, F.array((F.size("__words") - F.size("__common")).cast("double")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = (counted.withColumn("__word_counts", word_counts)
-              .withColumn("__character_counts", _character_counts(F.coalesce("text", F.lit(""))))
+    judged = (counted.withColumns({"__word_counts": word_counts})
               .withColumns({
                   "base_failed": failed,
-                  "character_distance": _distance(F.col("__character_counts"), F.col("__known.character_shares")),
-                  "word_distance": _distance(F.col("__word_counts"), F.col("__known.word_shares"))}))
+                  "character_distance": _distance(F.col("__characters"), F.col("__length"), F.col("__known.character_shares")),
+                  "word_distance": _distance(F.col("__word_counts"), F.col("n_words"), F.col("__known.word_shares"))}))
     strange = (F.col("n_words") >= MIN_WORDS_TO_COMPARE) & (
         (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE))
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).select(
