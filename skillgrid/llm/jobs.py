@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.llm import mixing, near_duplicates, packing, quality_rules
+from skillgrid.llm import line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules
 from skillgrid.llm.common import stored, word_count
 from skillgrid.sources.tables import read_table
 
@@ -43,3 +43,16 @@ def judged_documents(spark: SparkSession, base: str) -> DataFrame:
     judged = quality_rules.judge_documents(read_table(spark, base, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "character_distance", "word_distance")
+
+
+def selected_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that a model trained on the labelled ones finds good, with their expected grade."""
+    docs = read_table(spark, base, "documents")
+    grades = quality_classifier.grades_from_labels(read_table(spark, base, "labels"))
+    model = quality_classifier.train(docs, grades, n_grades=3)
+    return quality_classifier.select_documents(docs, model).select("doc_id", "expected_grade", "tail_probability")
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(read_table(spark, base, "documents")).select("doc_id", "text", "removed_lines")

@@ -2,11 +2,7 @@
 
 A document's fingerprint has 64 bits; a bit is set when it is set in over half
 of the hashes of the document's word shingles. Documents whose fingerprints
-differ in few bits are linked. Fingerprints are cut into blocks, three more
-than bits may differ, so that a linked pair agrees on three blocks at least
-and meets under the key that those three form. Such a key has about 32 bits,
-which keeps chance meetings rare even among billions of fingerprints. Every
-meeting is then checked by its Hamming distance.
+differ in few bits are linked.
 
 All work between documents runs over distinct fingerprints, so a group of
 exact copies, however large, takes part once.
@@ -14,8 +10,6 @@ exact copies, however large, takes part once.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -24,9 +18,9 @@ from pyspark.sql import functions as F
 
 from skillgrid.llm.common import new_name, stored
 from skillgrid.llm.components import connected_components
+from skillgrid.llm.fingerprint_links import fingerprint_links
 
 HASH_SEED = 42
-BLOCKS_IN_KEY = 3
 #: Shingles hashed at a time, which bounds the memory a very long text takes.
 SHINGLES_AT_ONCE = 1 << 18
 
@@ -61,27 +55,6 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
-def _block_masks(blocks: int) -> list[int]:
-    """Signed masks of each choice of BLOCKS_IN_KEY among `blocks` blocks of the 64 bits."""
-    cuts = [64 * i // blocks for i in range(blocks + 1)]
-    parts = [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])]
-    masks = [sum(chosen) for chosen in combinations(parts, BLOCKS_IN_KEY)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
-
-
-def fingerprint_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs a < b of the distinct fingerprints that differ in at most `max_bits` bits.
-
-    A pair that agrees on more than three blocks is returned several times.
-    """
-    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in _block_masks(max_bits + BLOCKS_IN_KEY)])
-    keyed = distinct.select("fingerprint", F.posexplode(keys).alias("choice", "block"))
-    a = keyed.withColumnRenamed("fingerprint", "a")
-    b = keyed.withColumnRenamed("fingerprint", "b")
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (a.join(b, ["block", "choice"]).where((F.col("a") < F.col("b")) & close).select("a", "b"))
-
-
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """doc_id, fingerprint and component_id of every document.
 
