@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 #: Hashed features; fixes the size of a model, and of what is sent to every task, at 4 MB.
 BUCKETS = 1 << 20
 #: Rated documents the model is fitted on, at most.
-MAX_RATED = 12_000
+MAX_RATED = 20_000
 PREFIXES = (3, 4, 5, 6)
+MARK_WEIGHT = 2
 #: Documents this likely to have the best grade are selected. Under one half, as losing a good one costs more.
 MIN_PROBABILITY = 0.4
 #: Words whose scores a task remembers.
@@ -49,14 +50,15 @@ def split_text(text: str | None) -> tuple[set[str], list[int]]:
     """A text's distinct lower-case words and the buckets of its marks of style.
 
     Style is the share of words in capitals, symbols, words equal to the one
-    before and distinct words, each to the nearest half power of two.
+    before and distinct words, each to the nearest half power of two. A mark
+    speaks for the whole text, so it counts as several words.
     """
     tokens = _TOKENS.findall(text or "")
     distinct = set(map(str.lower, tokens))
     marks = {"capitals": sum(map(str.isupper, tokens)), "symbols": sum(not t[0].isalnum() for t in tokens),
              "repeats": sum(map(str.__eq__, tokens, tokens[1:])), "distinct": len(distinct)}
     style = [_bucket(f"\t{name} {math.ceil(-2 * math.log2(n / len(tokens))) if n else None}") for name, n in marks.items()]
-    return distinct, style
+    return distinct, style * MARK_WEIGHT
 
 
 def _scale(features):
@@ -127,14 +129,14 @@ def train(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int = M
             found = []
             for text in batch["text"]:
                 distinct, style = split_text(text)
-                found.append([b for w in sorted(distinct) for b in word_features(w)] + style)
+                found.append(np.array([b for w in sorted(distinct) for b in word_features(w)] + style, dtype="int32"))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "grade": batch["grade"], "buckets": found})
 
     # At most max_rated ids and grades: small enough to send to every task.
     drawn = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").mapInPandas(
         features, "doc_id bigint, grade int, buckets array<int>").toPandas()
     drawn = drawn.sort_values(["doc_id", "grade"], ignore_index=True)
-    return fit([np.asarray(b, dtype="int64") for b in drawn["buckets"]], drawn["grade"].to_numpy("int64"), n_grades)
+    return fit(list(drawn["buckets"]), drawn["grade"].to_numpy("int64"), n_grades)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, wanted: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.conftest import data_dir
 
 
 def made_up(n, seed):
-    """Grade 2 is plain prose, grade 1 shouts, grade 0 holds one of a few bad words with changing ends."""
+    """Grade 2 is plain prose, grade 1 shouts with marks, grade 0 holds one of a few bad words with changing ends."""
     rng = random.Random(seed)
     vocabulary = ["".join(random.Random(i).choices("abcdefghij", k=2 + i % 6)) for i in range(500)]
     rows = []
@@ -24,7 +24,7 @@ def made_up(n, seed):
         if grade == 0:
             for _ in range(3):
                 words[rng.randrange(len(words))] = rng.choice(["zquork", "zvlimp"]) + rng.choice(["", "ed", "ing", "s"])
-        rows.append((i, " ".join(words).upper() if grade == 1 else " ".join(words), grade))
+        rows.append((i, "!! ".join(words).upper() if grade == 1 else " ".join(words), grade))
     return rows
 
 
