@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.llm import line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules
+from skillgrid.llm import vector_search
 from skillgrid.llm.common import stored, word_count
 from skillgrid.sources.tables import read_table
 
@@ -56,3 +57,10 @@ def selected_documents(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(read_table(spark, base, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def nearest_vectors(spark: SparkSession, base: str, every: int = 50) -> DataFrame:
+    """The five vectors with the largest inner product for each vector whose id `every` divides."""
+    table = read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("v"))
+    vectors = stored(vector_search.quantized(table))
+    return vector_search.top_k(vectors, vectors.where(F.col("id") % every == 0))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Hashed features; fixes the size of a model, and of what is sent to every task, at 4 MB.
 BUCKETS = 1 << 20
 #: Rated documents the model is fitted on, at most.
-MAX_RATED = 20_000
+MAX_RATED = 16_000
 PREFIXES = (3, 4, 5, 6)
 MARK_WEIGHT = 2
 #: Documents this likely to have the best grade are selected. Under one half, as losing a good one costs more.
@@ -134,9 +134,17 @@ def train(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int = M
 
     # At most max_rated ids and grades: small enough to send to every task.
     drawn = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").mapInPandas(
-        features, "doc_id bigint, grade int, buckets array<int>").toPandas()
-    drawn = drawn.sort_values(["doc_id", "grade"], ignore_index=True)
-    return fit(list(drawn["buckets"]), drawn["grade"].to_numpy("int64"), n_grades)
+        features, "doc_id bigint, grade int, buckets array<int>")
+
+    def fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted(((i, g, b) for batch in batches for i, g, b in zip(batch["doc_id"], batch["grade"], batch["buckets"])),
+                      key=lambda row: row[:2])
+        model = fit([b for _, _, b in rows], np.array([g for _, g, _ in rows], dtype="int64"), n_grades)
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "thresholds": [model.thresholds]})
+
+    # The drawn documents' features fit into one task, and only the model comes back.
+    fitted = drawn.repartition(1).mapInPandas(fit_all, "weights binary, thresholds array<double>").first()
+    return OrdinalModel(np.frombuffer(fitted["weights"], dtype="float32"), np.array(fitted["thresholds"]))
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, wanted: int | None = None) -> DataFrame:
