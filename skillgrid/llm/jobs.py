@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.llm import line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules
-from skillgrid.llm import vector_search
+from skillgrid.llm import (line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules,
+                           repeated_text, vector_search)
 from skillgrid.llm.common import stored, word_count
 from skillgrid.sources.tables import read_table
 
@@ -64,3 +64,9 @@ def nearest_vectors(spark: SparkSession, base: str, every: int = 50) -> DataFram
     table = read_table(spark, base, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("v"))
     vectors = stored(vector_search.quantized(table))
     return vector_search.top_k(vectors, vectors.where(F.col("id") % every == 0))
+
+
+def documents_without_repeated_text(spark: SparkSession, base: str) -> DataFrame:
+    """What stays of every document when passages of 100 bytes or more that occur earlier are cut out."""
+    return repeated_text.drop_repeated_text(read_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -80,9 +80,9 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(features: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int = 8, rate: float = 0.1,
+def fit(features: list[np.ndarray], grades: np.ndarray, n_grades: int, updates: int = 1600, rate: float = 0.1,
         batch: int = 64, seed: int = 1) -> OrdinalModel:
-    """Maximum likelihood by AdaGrad over small batches.
+    """Maximum likelihood by AdaGrad, `updates` times from a small batch.
 
     Thresholds start from the grades' smoothed frequencies, so a model fitted
     on nothing still gives defined, if uninformed, answers.
@@ -93,24 +93,24 @@ def fit(features: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: i
     weights, seen, seen_cuts = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8), np.full(n_grades - 1, 1e-8)
     sizes = np.array([len(f) for f in features])
     rng = np.random.default_rng(seed)
-    for _ in range(epochs):
-        order = rng.permutation(len(grades))
-        for rows in (order[i:i + batch] for i in range(0, len(order), batch)):
-            buckets = np.concatenate([features[i] for i in rows])
-            owner, scale, y = np.repeat(np.arange(len(rows)), sizes[rows]), _scale(sizes[rows]), grades[rows]
-            score = np.bincount(owner, weights[buckets], len(rows)) * scale
-            cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
-            upper, lower = _sigmoid(cuts[y + 1] - score), _sigmoid(cuts[y] - score)
-            upper, lower = np.where(y == n_grades - 1, 1.0, upper), np.where(y == 0, 0.0, lower)
-            chance = np.maximum(upper - lower, 1e-9)
-            up, low = upper * (1 - upper) / chance, lower * (1 - lower) / chance
-            used, where = np.unique(buckets, return_inverse=True)
-            slope = np.bincount(where, ((up - low) * scale)[owner], len(used)) / len(rows)
-            seen[used] += slope ** 2
-            weights[used] -= rate * slope / np.sqrt(seen[used])
-            cut_slope = np.array([low[y == k + 1].sum() - up[y == k].sum() for k in range(n_grades - 1)]) / len(rows)
-            seen_cuts += cut_slope ** 2
-            thresholds = np.sort(thresholds - rate * cut_slope / np.sqrt(seen_cuts))
+    passes = -(-updates * batch // max(len(grades), 1)) if len(grades) else 0
+    order = np.concatenate([rng.permutation(len(grades)) for _ in range(passes)] or [np.zeros(0, dtype="int64")])
+    for rows in (order[i:i + batch] for i in range(0, min(len(order), updates * batch), batch)):
+        buckets = np.concatenate([features[i] for i in rows])
+        owner, scale, y = np.repeat(np.arange(len(rows)), sizes[rows]), _scale(sizes[rows]), grades[rows]
+        score = np.bincount(owner, weights[buckets], len(rows)) * scale
+        cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        upper, lower = _sigmoid(cuts[y + 1] - score), _sigmoid(cuts[y] - score)
+        upper, lower = np.where(y == n_grades - 1, 1.0, upper), np.where(y == 0, 0.0, lower)
+        chance = np.maximum(upper - lower, 1e-9)
+        up, low = upper * (1 - upper) / chance, lower * (1 - lower) / chance
+        used, where = np.unique(buckets, return_inverse=True)
+        slope = np.bincount(where, ((up - low) * scale)[owner], len(used)) / len(rows)
+        seen[used] += slope ** 2
+        weights[used] -= rate * slope / np.sqrt(seen[used])
+        cut_slope = np.array([low[y == k + 1].sum() - up[y == k].sum() for k in range(n_grades - 1)]) / len(rows)
+        seen_cuts += cut_slope ** 2
+        thresholds = np.sort(thresholds - rate * cut_slope / np.sqrt(seen_cuts))
     return OrdinalModel(weights.astype("float32"), thresholds)
 
 
