@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.llm import (line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules,
-                           repeated_text, vector_search)
+from skillgrid.llm import (licenses, line_dedup, mixing, near_duplicates, packing, quality_classifier,
+                           quality_rules, repeated_text, vector_search)
 from skillgrid.llm.common import stored, word_count
 from skillgrid.sources.tables import read_table
 
@@ -70,3 +70,9 @@ def documents_without_repeated_text(spark: SparkSession, base: str) -> DataFrame
     """What stays of every document when passages of 100 bytes or more that occur earlier are cut out."""
     return repeated_text.drop_repeated_text(read_table(spark, base, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Every licence notice in the documents, with its family and how sure that is."""
+    docs = read_table(spark, base, "documents")
+    return licenses.find_licences(docs, licenses.train(docs))
