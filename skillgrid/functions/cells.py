@@ -15,11 +15,11 @@ from skillgrid.schemas import MISSING_MARKERS
 
 CELLS_TYPE = "map<string,string>"
 
-# 'YYYY-MM-DD', optionally followed by ' HH:MM:SS'.
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# 'YYYY-MM-DD', optionally followed by a time of day ' HH:MM:SS'. \z is the very end; $ also stands before a line break.
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # Optional sign, digits with an optional fraction, or a fraction alone,
 # optionally with an exponent.
-_NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_cells(record: Column) -> Column:
@@ -39,7 +39,8 @@ def present(raw: Column) -> Column:
 
 def to_int(text: Column) -> Column:
     """Numeric text to INT, rounded half away from zero; other text gives NULL."""
-    as_decimal = F.when(text.rlike(_NUMBER_SHAPE), text).try_cast("decimal(38,6)")
+    # Ten digits before the point hold any INT; those after it must not be rounded before the number is.
+    as_decimal = F.when(text.rlike(_NUMBER_SHAPE), text).try_cast("decimal(38,28)")
     return F.round(as_decimal, 0).try_cast("int")
 
 

@@ -9,30 +9,8 @@ from skillgrid.plans.publish import publish
 from skillgrid.sources.tables import read_table
 
 
-# Raw drop tables carry one JSON text per row, parsed and checked per row;
-# that work should use every core even when the input is a few small files.
-ROW_HEAVY_TABLES = {"employee_records", "task_records"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over the cluster's cores when it has fewer input splits.
-
-    Large inputs already have many more splits than cores, so this adds no
-    shuffle at scale; it only keeps a small drop table from running the
-    per-row parsing on one or two cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    out = []
-    for n in names:
-        df = read_table(spark, base, n)
-        out.append(spread(df) if n in ROW_HEAVY_TABLES else df)
-    return out
+    return [read_table(spark, base, name) for name in names]
 
 
 def publish_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:

@@ -123,7 +123,7 @@ def _missing() -> Column:
     return reduce(lambda a, b: a | b, flags)
 
 
-def register_accounts(requests: DataFrame, accounts: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def register_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Decide registration requests as if one at a time in request_seq order.
 
     Rules per request: MISSING_FIELD when a field is null or empty; else
@@ -159,11 +159,7 @@ def register_accounts(requests: DataFrame, accounts: DataFrame, max_rounds: int
                  .select("request_seq", "user_name", "employee_id")).checkpoint()
 
     accepted_parts = []
-    rounds = 0
     while not undecided.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("registration did not converge")
         first_by_name = undecided.groupBy("user_name").agg(F.min("request_seq").alias("first_name"))
         first_by_id = undecided.groupBy("employee_id").agg(F.min("request_seq").alias("first_id"))
         ranked = undecided.join(first_by_name, "user_name").join(first_by_id, "employee_id")

@@ -58,6 +58,9 @@ MATRIX_COLUMNS = tuple(n for _, n in MATRIX_EMPLOYEE_COLUMNS) + tuple(
 EMPLOYEE_MATCH_KEYS = ("position", "country", "factory")
 TASK_MATCH_KEYS = ("required_position", "country", "factory")
 
+# Employee-task pairs of one match key that a task makes at most, about.
+PAIRS_PER_PART = 1_000_000
+
 
 def employees_staging(employees: DataFrame) -> DataFrame:
     """The twelve business and id columns of the stored employees, audit times dropped."""
@@ -109,17 +112,36 @@ def competence(employees: DataFrame, collation: str = "UNICODE", with_row_id: bo
     return numbered
 
 
+def _split_keys(employees: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Match keys with more than PAIRS_PER_PART pairs, and the parts to make them in."""
+    e = employees.groupBy(*[F.col(k).alias(f"k{i}") for i, k in enumerate(EMPLOYEE_MATCH_KEYS)]).agg(
+        F.count(F.lit(1)).alias("n_employees"))
+    t = tasks.groupBy(*[F.col(k).alias(f"k{i}") for i, k in enumerate(TASK_MATCH_KEYS)]).agg(
+        F.count(F.lit(1)).alias("n_tasks"))
+    parts = F.ceil(F.col("n_employees") * F.col("n_tasks") / PAIRS_PER_PART)
+    return e.join(t, ["k0", "k1", "k2"]).select("k0", "k1", "k2", parts.alias("parts")).where("parts > 1")
+
+
 def matched_pairs(employees: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Inner equi-join of employees and tasks on position, country and factory.
+    """Inner equi-join of employees (as e) and tasks (as t) on position, country and factory.
 
-    Keys compare exactly. As an inner join, either side may be broadcast when
-    Spark's size statistics allow, and adaptive execution may split a hot key
-    on either side (one factory can hold a large share of all tasks).
+    Keys compare exactly. A key's pairs grow with the product of its rows, so
+    a few megabytes of input can make more pairs than one task should write,
+    which no split by input size would notice. Keys are therefore cut by the
+    pairs they will make: their tasks are dealt over parts, and their
+    employees repeated in each.
     """
-    e = employees.alias("e")
-    t = tasks.alias("t")
+    split = _split_keys(employees, tasks)
+
+    def with_parts(side: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        same = [F.col(key) == F.col(f"k{i}") for i, key in enumerate(keys)]
+        return side.join(split, same, "left").withColumn("parts", F.coalesce("parts", F.lit(1))).drop("k0", "k1", "k2")
+
+    e = with_parts(employees, EMPLOYEE_MATCH_KEYS).withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).alias("e")
+    t = with_parts(tasks, TASK_MATCH_KEYS).withColumn("part", F.pmod(F.xxhash64("task_id"), F.col("parts"))).alias("t")
     cond = [F.col(f"e.{a}") == F.col(f"t.{b}") for a, b in zip(EMPLOYEE_MATCH_KEYS, TASK_MATCH_KEYS)]
-    return e.join(t, cond, "inner")
+    return e.join(t, [*cond, F.col("e.part") == F.col("t.part")], "inner")
 
 
 def task_sites(tasks: DataFrame) -> DataFrame:

@@ -110,15 +110,15 @@ def checked_rows(records: DataFrame, spec: EntitySpec) -> DataFrame:
 def quarantine(records: DataFrame, spec: EntitySpec) -> DataFrame:
     """Raw rows that break a rule, with their original text and 'column:rule' list.
 
-    Built from the exploded violations rather than by filtering on the rule
-    array: a filter on an expression of the parsed cells would be pushed
-    below the parse and repeat it once per cell reference. Only bad rows
-    reach the grouping shuffle.
+    A row's whole rule list is exploded as one element. Filtering on the
+    list instead would push an expression of the parsed cells below the parse
+    and repeat it once per cell reference.
     """
-    found = violations(records, spec, keep=("received_at", "record"))
-    grouped = found.groupBy(*RAW_KEY, "received_at", "record").agg(
-        F.array_sort(F.collect_set(F.concat(F.col("column"), F.lit(":"), F.col("rule")))).alias("rules"))
-    return grouped.select(F.lit(spec.name).alias("entity"), *RAW_KEY, "received_at", "record", "rules")
+    rules = F.array_sort(F.array_distinct(F.transform(
+        violation_array(spec), lambda v: F.concat(v["column"], F.lit(":"), v["rule"]))))
+    listed = with_cells(records).select(*RAW_KEY, "received_at", "record", F.explode(F.array(rules)).alias("rules"))
+    return listed.where(F.size("rules") > 0).select(
+        F.lit(spec.name).alias("entity"), *RAW_KEY, "received_at", "record", "rules")
 
 
 def file_status(records: DataFrame, spec: EntitySpec, checked: DataFrame | None = None) -> DataFrame:

@@ -10,13 +10,11 @@ import datetime as dt
 import decimal
 import json
 import math
-import re
 
-from skillgrid.schemas import MISSING_MARKERS, EntitySpec
+from skillgrid.schemas import EntitySpec
 
-DATE_SHAPE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$")
-NUMBER_SHAPE = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-TEXT_MARKERS = set(MISSING_MARKERS) - {'"NaN"'}
+# Cell texts that stand for a missing value.
+TEXT_MARKERS = {"", "NaN", "nan", "NaT", "N/A", "n/a", "NA", "NULL", "null", "None"}
 
 
 def cells(record: str) -> dict:
@@ -41,21 +39,26 @@ def raw_text(value):
 
 
 def to_int(text):
-    if text is None or not NUMBER_SHAPE.match(text):
+    if text is None or set(text) - set("0123456789+-.eE"):
+        return None
+    try:
+        value = decimal.Decimal(text).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP)
+    except decimal.InvalidOperation:
         return None
-    value = decimal.Decimal(text).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP)
     if not (-2**31 <= value < 2**31):
         return None
     return int(value)
 
 
 def to_date(text):
-    if text is None or not DATE_SHAPE.match(text):
-        return None
-    try:
-        return dt.date.fromisoformat(text[:10])
-    except ValueError:
-        return None
+    for form in ("%Y-%m-%d", "%Y-%m-%d %H:%M:%S"):
+        try:
+            moment = dt.datetime.strptime(text or "", form)
+        except ValueError:
+            continue
+        if moment.strftime(form) == text:
+            return moment.date()
+    return None
 
 
 def conform(record: str, spec: EntitySpec) -> dict:

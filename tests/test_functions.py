@@ -38,6 +38,12 @@ def test_cells(spark):
     assert one(spark, lambda c: cells.to_int(c), "-30.5") == -31
     assert one(spark, lambda c: cells.to_int(c), "1e2") == 100
     assert one(spark, lambda c: cells.to_int(c), " 41") is None
+    for text_value, whole in (("17.49999999", 17), ("30.4999999", 30), ("70.4999997", 70), ("70.5", 71), ("2147483647", 2147483647),
+                              ("2147483648", None), ("12345678901234", None), ("41\n", None)):
+        assert one(spark, lambda c: cells.to_int(c), text_value) == whole
+    for text_value in ("2026-08-25\n", "2026-08-25 99:99:99", "2026-08-25 24:00:00", "2026-08-25 00:00:00\n", "2026-08-25T00:00:00"):
+        assert one(spark, lambda c: cells.to_date(c), text_value) is None
+    assert one(spark, lambda c: cells.to_date(c), "2026-08-25 23:59:59") == dt.date(2026, 8, 25)
     assert one(spark, lambda c: cells.to_date(c), "2026-02-29 00:00:00") is None
     assert one(spark, lambda c: cells.to_date(c), "2028-02-29 00:00:00") == dt.date(2028, 2, 29)
     assert one(spark, lambda c: cells.present(c), "N/A") is None

@@ -8,9 +8,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from skillgrid.jobs import accounts as account_jobs
-from skillgrid.jobs import analytics, loads, plans, streams
+from skillgrid.jobs import analytics, loads, marts, plans, streams
+from skillgrid.operators import marts as mart_ops
 from skillgrid.schemas import EMPLOYEES, TASKS
 from skillgrid.sources.tables import read_table
 from tests import model
@@ -187,3 +189,31 @@ def test_matrix_delta_against_direct_pairs(spark, folder):
     want = {(e, t, "ADDED") for e, t in after - before} | {(e, t, "REMOVED") for e, t in before - after}
     got = {(r["employee_id"], r["task_id"], r["change"]) for r in _rows(plans.matrix_delta(spark, base))}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_matrix_against_direct_pairs(spark, folder):
+    base = data_dir(folder)
+    employees, tasks = _rows(read_table(spark, base, "employees")), _rows(read_table(spark, base, "tasks"))
+    rows = _rows(marts.employee_skills_matrix(spark, base))
+    assert len(rows) == len(_pairs(employees, tasks))
+    assert {(r["employee_id"], r["task_id"]) for r in rows} == _pairs(employees, tasks)
+    by_employee, by_task = {e["employee_id"]: e for e in employees}, {t["task_id"]: t for t in tasks}
+    for r in rows:
+        e, t = by_employee[r["employee_id"]], by_task.get(r["task_id"], {})
+        assert (r["employee_internal_id"], r["employee_position"], r["employee_all_competencies"]) == (
+            e["id"], e["position"], e["competencies"])
+        assert (r["task_internal_id"], r["task_name"], r["deadline"]) == (t.get("id"), t.get("task_name"), t.get("deadline"))
+        assert r["position_match"] == bool(t)
+
+
+def test_a_dominant_match_key_is_made_in_parts(spark, monkeypatch):
+    base = data_dir("sf0.01")
+    employees, tasks = read_table(spark, base, "employees"), read_table(spark, base, "tasks")
+    one_site = {"country": F.lit("c"), "factory": F.lit("f")}
+    employees = employees.limit(60).withColumns(one_site | {"position": F.lit("p")}).cache()
+    tasks = tasks.limit(90).withColumns(one_site | {"required_position": F.lit("p")}).cache()
+    monkeypatch.setattr(mart_ops, "PAIRS_PER_PART", 100)
+    pairs = mart_ops.matched_pairs(employees, tasks).select("e.employee_id", "t.task_id", "t.part").collect()
+    assert len(pairs) == len({(r.employee_id, r.task_id) for r in pairs}) == 60 * 90
+    assert len({r.part for r in pairs}) > 30
