@@ -88,7 +88,7 @@ def _triggers(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated_phrases(docs: DataFrame, length: int) -> DataFrame:
-    """Phrases whose trigger occurs again: trigger, said (their bytes), doc_id and first."""
+    """Phrases whose trigger occurs again: trigger, phrase (a hash of their text), doc_id, first and last."""
     triggers = _triggers(docs, length)
     again = triggers.groupBy("trigger").count().where("count > 1").select("trigger")
     wanted = triggers.join(again, "trigger", "left_semi").groupBy("doc_id").agg(F.collect_list("first").alias("firsts"))
@@ -99,39 +99,42 @@ def _repeated_phrases(docs: DataFrame, length: int) -> DataFrame:
                 data = _bytes(row.text)
                 first, last, trigger = phrases(np.frombuffer(data, "uint8"), length)
                 at = np.searchsorted(first, np.unique(row.firsts))
-                yield pd.DataFrame({"trigger": trigger[at], "doc_id": row.doc_id, "first": first[at],
-                                    "said": [data[a:b + length] for a, b in zip(first[at], last[at])]})
+                said = [xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(first[at], last[at])]
+                yield pd.DataFrame({"trigger": trigger[at], "phrase": np.array(said, dtype="uint64").view("int64"),
+                                    "doc_id": row.doc_id, "first": first[at], "last": last[at]})
 
-    return docs.join(wanted, "doc_id").mapInPandas(cut, "trigger bigint, doc_id bigint, first int, said binary")
+    return docs.join(wanted, "doc_id").mapInPandas(cut, "trigger bigint, phrase bigint, doc_id bigint, first int, last int")
+
+
+def _single_strings(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """string (a digest), doc_id and first of every string in the phrases `edges` (doc_id, first, last)."""
+    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")).select(
+        "doc_id", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts"))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                data = _bytes(row.text)
+                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(row.firsts, row.lasts)])
+                yield pd.DataFrame({"string": [xxhash.xxh3_128_digest(data[i:i + length]) for i in starts.tolist()],
+                                    "doc_id": row.doc_id, "first": starts})
+
+    return docs.join(wanted, "doc_id").mapInPandas(cut, "string binary, doc_id bigint, first int")
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, first and last: runs of starts of strings of `length` bytes that also start earlier."""
-    digest = F.unhex(F.md5("said"))
-    found = stored(_repeated_phrases(docs, length).select(
-        "trigger", digest.alias("phrase"), "doc_id", "first", F.octet_length("said").alias("size"), "said")
-        .withColumn("said", F.col("said")))
     place = F.struct("doc_id", "first")
-    dictionary = stored(found.groupBy("trigger", "phrase").agg(F.min(place).alias("earliest")))
-    copies = found.select("phrase", "trigger", "doc_id", "first", "size").join(dictionary, ["trigger", "phrase"]).where(
-        place != F.col("earliest")).select("doc_id", "first", (F.col("first") + F.col("size") - length).alias("last"))
+    found = stored(_repeated_phrases(docs, length))
+    dictionary = stored(found.groupBy("trigger", "phrase").agg(F.min(F.struct("doc_id", "first", "last")).alias("earliest")))
+    earliest = F.struct("earliest.doc_id", "earliest.first")
+    copies = found.join(dictionary, ["trigger", "phrase"]).where(place != earliest).select("doc_id", "first", "last")
 
     shared = dictionary.groupBy("trigger").count().where("count > 1").select("trigger")
-    edges = found.join(dictionary.join(shared, "trigger", "left_semi"), ["trigger", "phrase"]).where(
-        place == F.col("earliest")).select("doc_id", "first", "said")
-
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for some in range(0, len(batch), 500):
-                part = batch.iloc[some:some + 500]
-                rows = [(xxhash.xxh3_128_digest(said[i:i + length]), doc_id, first + i)
-                        for doc_id, first, said in zip(part["doc_id"], part["first"], part["said"])
-                        for i in range(len(said) - length + 1)]
-                yield pd.DataFrame(rows, columns=["string", "doc_id", "first"])
-
-    single = stored(edges.mapInPandas(strings, "string binary, doc_id bigint, first int"))
-    earliest = single.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = single.join(earliest, "string").where(place != F.col("earliest")).select(
+    edges = dictionary.join(shared, "trigger", "left_semi").select("earliest.*")
+    single = stored(_single_strings(docs, edges, length))
+    known = single.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = single.join(known, "string").where(place != F.col("earliest")).select(
         "doc_id", "first", F.col("first").alias("last"))
     return copies.unionByName(later)
 
