@@ -55,6 +55,11 @@ def competency_supply_demand(spark: SparkSession, base: str) -> DataFrame:
     return competencies.competency_supply_demand(*tables(spark, base, "employees", "tasks"))
 
 
+def skills_gap_by_site(spark: SparkSession, base: str) -> DataFrame:
+    """Per site and item: tasks requiring it minus employees holding it, widest gap first in rank."""
+    return competencies.skills_gap_by_site(*tables(spark, base, "employees", "tasks"))
+
+
 def competency_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Per item: distinct employees listing it and total mentions."""
     return competencies.competency_frequency(*tables(spark, base, "employees"))

@@ -55,6 +55,18 @@ def competency_supply_demand(employees: DataFrame, tasks: DataFrame) -> DataFram
         F.coalesce(F.col("demand"), F.lit(0)).cast("bigint").alias("demand"))
 
 
+def skills_gap_by_site(employees: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per site and item: tasks requiring it minus employees holding it, ranked within the site.
+
+    The widest gap has need_rank 1; equal gaps share a rank.
+    """
+    gap = F.col("tasks") - F.col("employees")
+    widest_first = Window.partitionBy(*SITE).orderBy(F.desc("gap"))
+    counts = competency_supply_demand(employees, tasks).select(
+        *SITE, "competency", F.col("demand").alias("tasks"), F.col("supply").alias("employees"))
+    return counts.withColumn("gap", gap).withColumn("need_rank", F.rank().over(widest_first))
+
+
 def competency_variants(employees: DataFrame) -> DataFrame:
     """Items written several ways that fold to the same normal form.
 
