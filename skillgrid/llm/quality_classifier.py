@@ -176,7 +176,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, wanted: int | None = N
             yield pd.DataFrame({"expected_grade": chances.sum(axis=1), "tail_probability": chances[:, tail]})
 
     keep = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("expected_grade", "tail_probability")]
-    return docs.withColumn("__grade", grade("text")).select(*keep, "__grade.*")
+    # Called non-deterministic, it is not computed a second time for a filter on its result.
+    return docs.withColumn("__grade", grade.asNondeterministic()("text")).select(*keep, "__grade.*")
 
 
 def select_documents(docs: DataFrame, model: OrdinalModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
