@@ -134,9 +134,10 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     rows are searched as often as given.
     """
     families = sorted(NOTICES)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias, model.sharpness))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = LicenceModel(*sent.value)
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -144,7 +145,7 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
                     features, pairs = _grams(paragraph)
                     if not pairs:
                         continue
-                    chances = sent.value.probabilities([features])[0]
+                    chances = model.probabilities([features])[0]
                     best = int(chances.argmax())
                     if best == len(families) or chances[best] < MIN_PROBABILITY:
                         continue

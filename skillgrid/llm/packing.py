@@ -13,7 +13,6 @@ import json
 import zlib
 from bisect import insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,6 @@ RANK_PARTS = 4096
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-@lru_cache(maxsize=2)
 def token_encoder(path: str):
     """A function from a text to its token ids, for a byte-level BPE tokenizer file.
 
@@ -73,8 +71,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, keep_i
     ids as little-endian unsigned 32-bit numbers), and with `keep_ids` the ids.
     `tokenizer` is a file that every executor can open.
     """
-    def rows(doc_id, text: str | None) -> Iterator[tuple]:
-        ids = np.array([*token_encoder(tokenizer)(text or ""), END_OF_DOCUMENT], dtype="<u4")
+    def rows(encode, doc_id, text: str | None) -> Iterator[tuple]:
+        ids = np.array([*encode(text or ""), END_OF_DOCUMENT], dtype="<u4")
         first = len(ids) % max_tokens or max_tokens
         for piece, (start, stop) in enumerate(zip([0, *range(first, len(ids), max_tokens)],
                                                   range(first, len(ids) + 1, max_tokens))):
@@ -87,9 +85,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, keep_i
     names = [field.split()[0] for field in schema.split(", ")]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = token_encoder(tokenizer)
         for batch in batches:
             found = [row for doc_id, text in zip(batch["doc_id"], batch["text"])
-                     for row in rows(None if pd.isna(doc_id) else int(doc_id), text)]
+                     for row in rows(encode, None if pd.isna(doc_id) else int(doc_id), text)]
             frame = pd.DataFrame(found, columns=names)
             yield frame.astype({"doc_id": "Int64"})
 

@@ -152,12 +152,12 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, wanted: int | None = N
 
     Existing columns of these names are replaced. A null text is empty.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
     tail = (wanted or len(model.thresholds)) - 1
 
     @F.pandas_udf("expected_grade double, tail_probability double")
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, known = sent.value, {}
+        model, known = OrdinalModel(*sent.value), {}
         for texts in batches:
             scores = []
             for text in texts:

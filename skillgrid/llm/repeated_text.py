@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,9 +34,18 @@ GRAM = 40
 _BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=2)
+#: Powers already worked out, by their number.
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash's base and of its inverse, modulo 2^64."""
+    if n not in _known_powers:
+        _known_powers[n] = _worked_out_powers(n)
+    return _known_powers[n]
+
+
+def _worked_out_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     with np.errstate(over="ignore"):
         return tuple(np.concatenate([np.ones(1, "uint64"), np.cumprod(np.full(n - 1, b, dtype="uint64"))])
