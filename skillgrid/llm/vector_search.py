@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from skillgrid.llm.common import stored
 
 #: Vectors drawn as pivots: a bounded sample. Their number and RINGS bound what every task gets of the index.
-PIVOTS = 64
+PIVOTS = 16
 #: Rings around each pivot.
-RINGS = 128
+RINGS = 32
 #: Vectors, or queries, that a task compares at a time, about.
 BLOCK = 2048
 #: Rings that each query looks into first.
