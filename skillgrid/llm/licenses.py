@@ -6,12 +6,17 @@ other text. It is trained on pieces of the notices below against paragraphs of
 the corpus; its probabilities are then calibrated on pieces held back. What it
 finds counts only if the paragraph also shares enough of its wording with one
 of that family's notices.
+
+Lines up to the next one without words form a paragraph. A notice can take up
+one line of it or run on over several, as notices in source files do; comment
+signs before the lines make no difference.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,6 +50,10 @@ BUCKETS = 1 << 16
 SAMPLED_DOCUMENTS = 400
 MIN_PROBABILITY = 0.5
 MIN_SHARED_WORDING = 0.5
+#: A notice over several lines shares so many word pairs at least, or all it has.
+MIN_SHARED_PAIRS = 3
+#: What a word pair of its own takes from a passage, where one of the notice adds 1.
+OTHER_PAIR = 0.5
 
 _WORDS = re.compile(r"[^\W_]+")
 
@@ -62,7 +71,60 @@ def shared_wording(pairs: frozenset, family: str) -> float:
     return max(len(pairs & known) / len(known) for known in _NOTICE_PAIRS[family])
 
 
+def _pairs_in_order(text: str) -> list[tuple[str, str]]:
+    words = _WORDS.findall(text.lower())
+    return list(zip(words, words[1:]))
+
+
 _NOTICE_PAIRS = {family: [_grams(n)[1] for n in notices] for family, notices in NOTICES.items()}
+_PAIR_COUNTS = [(family, Counter(_pairs_in_order(n))) for family, notices in NOTICES.items() for n in notices]
+_ALL_PAIRS = frozenset().union(*(counts for _, counts in _PAIR_COUNTS))
+
+
+def _grown(pairs: list[tuple[str, str]], at: list[int], notice: Counter) -> tuple[int, int]:
+    """How far along `at` a passage of the notice reaches from its first place, and how many of its pairs it has.
+
+    It grows while it gains more by pairs of the notice than it loses by
+    others, and ends where it had gained most.
+    """
+    score, best, end, shared, last, used = 0.0, 0.0, 0, 0, at[0], Counter()
+    for k, place in enumerate(at):
+        if used[pairs[place]] == notice[pairs[place]]:
+            if len(used) >= MIN_SHARED_WORDING * len(notice):
+                break
+            continue
+        score -= OTHER_PAIR * max(abs(place - last) - 1, 0)
+        if score <= 0 < k:
+            break
+        score, last = score + 1, place
+        used[pairs[place]] += 1
+        if score > best:
+            best, end, shared = score, k, len(+used)
+    return end, shared
+
+
+def _passages(pairs: list[tuple[str, str]], at: list[int], notice: Counter) -> Iterator[tuple[int, int, float]]:
+    """First pair, last pair and wording of each passage that holds enough of a notice.
+
+    `at` says where `pairs` has pairs of any notice. Grown backwards from its
+    end, a passage leaves out what only looked like its beginning.
+    """
+    at = [i for i in at if pairs[i] in notice]
+    enough = max(MIN_SHARED_WORDING * len(notice), min(MIN_SHARED_PAIRS, len(notice)))
+    # All a passage can gain is used up by then.
+    reach = int(sum(notice.values()) * (1 + 1 / OTHER_PAIR)) + 1
+    start = 0
+    while start < len(at):
+        end, shared = _grown(pairs, at[start:start + reach], notice)
+        end += start
+        if shared >= enough:
+            back, again = _grown(pairs, at[start:end + 1][::-1], notice)
+            if again >= enough:
+                yield at[end - back], at[end], again / len(notice)
+            else:
+                yield at[start], at[end], shared / len(notice)
+            start = end
+        start += 1
 
 
 @dataclass(frozen=True)
@@ -126,34 +188,71 @@ def train(docs: DataFrame, seed: int = 5, passes: int = 30) -> LicenceModel:
     return LicenceModel(weights.astype("float32"), bias, float(min(loss, key=loss.get)))
 
 
+def _family(text: str, model: LicenceModel) -> tuple[str, float]:
+    """The likeliest family of a text and its probability."""
+    chances = model.probabilities([_grams(text)[0]])[0]
+    best = int(chances.argmax())
+    return [*sorted(NOTICES), UNKNOWN][best], float(chances[best])
+
+
+def notices_in(text: str, model: LicenceModel) -> list[tuple[int, int, str, float, float]]:
+    """First line, last line (from 0), family, probability and wording of each notice in a text."""
+    lines = text.split("\n")
+    words, line_of, found = [], [], []
+
+    def over_several_lines() -> None:
+        pairs = list(zip(words, words[1:]))
+        at = [i for i, pair in enumerate(pairs) if pair in _ALL_PAIRS]
+        if not at or line_of[0] == line_of[-1]:
+            return
+        for notice_family, notice in _PAIR_COUNTS:
+            for first, last, wording in _passages(pairs, at, notice):
+                if line_of[first] < line_of[last + 1]:
+                    family, chance = _family(" ".join(words[first:last + 2]), model)
+                    if family == notice_family and chance >= MIN_PROBABILITY:
+                        found.append((line_of[first], line_of[last + 1], family, chance, wording))
+
+    for number, line in enumerate(lines):
+        said = _WORDS.findall(line.lower())
+        if not said:
+            if words:
+                over_several_lines()
+            words, line_of = [], []
+            continue
+        words += said
+        line_of += [number] * len(said)
+        pairs = _ALL_PAIRS.intersection(zip(said, said[1:]))
+        if pairs and max(shared_wording(pairs, f) for f in NOTICES) >= MIN_SHARED_WORDING:
+            family, chance = _family(line, model)
+            if family != UNKNOWN and chance >= MIN_PROBABILITY and shared_wording(pairs, family) >= MIN_SHARED_WORDING:
+                found.append((number, number, family, chance, shared_wording(pairs, family)))
+    if words:
+        over_several_lines()
+    # A notice can be found whole, by its lines, and as another of its family: the longest counts.
+    longest = []
+    for notice in sorted(found, key=lambda n: (n[0] - n[1], -n[4], n[0])):
+        if not any(notice[2] == n[2] and notice[0] <= n[1] and n[0] <= notice[1] for n in longest):
+            longest.append(notice)
+    return sorted(longest)
+
+
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """The licence notices in `docs` (doc_id, text): doc_id, paragraph (line, from 0), family, probability, wording.
+    """The licence notices in `docs` (doc_id, text), a row for each.
 
-    wording is the share of a notice's word pairs that the paragraph has. A
-    document without a notice, a null or an empty text has no row; repeated
-    rows are searched as often as given.
+    Returns doc_id, paragraph and last_line (the first and last line of the
+    notice, from 0), family, probability and wording, the share of a notice's
+    word pairs that was found. A document without a notice, a null or an empty
+    text has no row; repeated rows are searched as often as given.
     """
-    families = sorted(NOTICES)
     sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias, model.sharpness))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = LicenceModel(*sent.value)
         for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for number, paragraph in enumerate((text or "").split("\n")):
-                    features, pairs = _grams(paragraph)
-                    if not pairs:
-                        continue
-                    chances = model.probabilities([features])[0]
-                    best = int(chances.argmax())
-                    if best == len(families) or chances[best] < MIN_PROBABILITY:
-                        continue
-                    wording = shared_wording(pairs, families[best])
-                    if wording >= MIN_SHARED_WORDING:
-                        found.append((doc_id, number, families[best], float(chances[best]), wording))
-            out = pd.DataFrame(found, columns=["doc_id", "paragraph", "family", "probability", "wording"])
+            found = [(doc_id, *notice) for doc_id, text in zip(batch["doc_id"], batch["text"])
+                     for notice in notices_in(text or "", model)]
+            out = pd.DataFrame(found, columns=["doc_id", "paragraph", "last_line", "family", "probability", "wording"])
             yield out.astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
-        search, "doc_id bigint, paragraph int, family string, probability double, wording double")
+        search, "doc_id bigint, paragraph int, last_line int, family string, probability double, wording double")

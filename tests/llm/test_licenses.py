@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
-from skillgrid.llm.licenses import find_licences, train
+from skillgrid.llm.licenses import NOTICES, find_licences, train
 
 PLANTED = {
     "apache": "Licensed under the Apache License, Version 2.0.", "mit": "Released under the MIT License.",
@@ -26,3 +27,28 @@ def test_planted_notices_are_found_and_prose_is_not(spark):
     want = {(i, 1): families[i % 6] for i in range(600) if i % 2} | {(None, 0): "mit"}
     assert found == want
     assert find_licences(docs.limit(0), train(docs.limit(0))).count() == 0
+
+
+def test_wrapped_notices_are_found_with_their_lines(spark):
+    rng = random.Random(7)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefg", k=5)) for _ in range(n))
+    long = [(family, notice) for family, notices in sorted(NOTICES.items()) for notice in notices if len(notice) > 70]
+    rows, want = [(i, f"{prose(40)}\n{prose(40)}") for i in range(1000, 1200)], set()
+    for family, notice in long:
+        for width in (40, 72, 80):
+            for sign in ("", "# ", " * ", "// "):
+                lines = [sign + line for line in textwrap.wrap(notice, width)]
+                for before, after in (([], []), ([prose(12), ""], ["", prose(12)]), ([sign + prose(12)], [sign + prose(12)])):
+                    want.add((len(want), len(before), len(before) + len(lines) - 1, family))
+                    rows.append((len(want) - 1, "\n".join([*before, *lines, *after])))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(r.doc_id, r.paragraph, r.last_line, r.family) for r in find_licences(docs, train(docs)).collect()}
+    assert found == want
+
+
+def test_each_of_several_notices_in_a_paragraph_is_found(spark):
+    # Made up for the test.
+    text = "Copyright 2031 Nobody. All rights reserved.\nReleased under the MIT License.\nReleased under the MIT License."
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    found = [(r.paragraph, r.last_line, r.family) for r in find_licences(docs, train(docs)).collect()]
+    assert found == [(0, 0, "proprietary"), (1, 1, "mit"), (2, 2, "mit")]
