@@ -81,6 +81,20 @@ def resent_files(records: DataFrame, entity: str) -> DataFrame:
         F.lit(entity).alias("entity"), "source_file", "original_file", "copies")
 
 
+def blocks_of_save_times(f: DataFrame, levels: int) -> DataFrame:
+    """The member and query rows of `late_files`: level, block, arrival, member, source_file."""
+    lv = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
+    block = F.expr("shiftright(v, level)")
+    members = f.select("v", "arrival", lv).where(block.bitwiseAND(F.lit(1)) == 1).select(
+        "level", block.alias("block"), "arrival",
+        F.lit(1).alias("member"), F.lit(None).cast("string").alias("source_file"))
+    queries = (f.select("source_file", "v", "arrival", lv)
+               .where(block.bitwiseAND(F.lit(1)) == 0)
+               .select("level", (block + 1).alias("block"), "arrival",
+                       F.lit(0).alias("member"), "source_file"))
+    return members.unionByName(queries)
+
+
 def late_files(records: DataFrame, entity: str) -> DataFrame:
     """Files that landed after some file saved later than them.
 
@@ -89,8 +103,8 @@ def late_files(records: DataFrame, entity: str) -> DataFrame:
     pairs of files. The condition modified_g > modified_f is split over
     dyadic blocks of the save time in microseconds: {x > v} is the disjoint
     union, over each bit l that is 0 in v, of the block of width 2^l whose
-    index is (v >> l) + 1. Each file contributes one "member" row per level
-    and asks one "query" row per zero bit; within a block, a running count
+    index is (v >> l) + 1, an odd number. Each file contributes one "member" row
+    per one bit and asks one "query" row per zero bit; within a block, a running count
     ordered by arrival time gives the members that arrived strictly earlier.
     That is O(files x levels) rows, partitioned by (level, block), where the
     number of levels is the bit length of the range of save times (one
@@ -104,16 +118,7 @@ def late_files(records: DataFrame, entity: str) -> DataFrame:
         "source_file", "file_modified_at", "received_at",
         (F.unix_micros("file_modified_at") - F.lit(low if low is not None else 0)).alias("v"),
         F.unix_micros("received_at").alias("arrival"))
-    lv = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
-    block = F.expr("shiftright(v, level)")
-    members = f.select("v", "arrival", lv).select(
-        "level", block.alias("block"), "arrival",
-        F.lit(1).alias("member"), F.lit(None).cast("string").alias("source_file"))
-    queries = (f.select("source_file", "v", "arrival", lv)
-               .where(block.bitwiseAND(F.lit(1)) == 0)
-               .select("level", (block + 1).alias("block"), "arrival",
-                       F.lit(0).alias("member"), "source_file"))
-    both = members.unionByName(queries)
+    both = blocks_of_save_times(f, levels)
     earlier = Window.partitionBy("level", "block").orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
     counted = both.withColumn("before", F.coalesce(F.sum("member").over(earlier), F.lit(0)))
     per_file = (counted.where(F.col("member") == 0)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from skillgrid.jobs import loads
+from skillgrid.operators.drops import blocks_of_save_times
 from skillgrid.schemas import EMPLOYEES, TASKS
 from skillgrid.sources.tables import read_table
 from tests import model
@@ -298,3 +299,11 @@ def test_quarantine_matches_model(spark, inputs, folder):
                 want[(spec.name, r["source_file"], r["sheet_row"])] = (
                     r["record"], sorted(f"{c}:{rule}" for c, rule in found))
     assert got == want
+
+
+def test_late_files_keep_only_blocks_that_are_asked_for(spark):
+    saved = spark.createDataFrame([(f"f{v}", v, 100 - v) for v in range(16)], "source_file string, v bigint, arrival bigint")
+    rows = blocks_of_save_times(saved, 4).collect()
+    assert {r.block % 2 for r in rows} == {1}
+    # Each file has one row per level: as a member for a one bit, as a query for a zero bit.
+    assert len(rows) == 16 * 5
