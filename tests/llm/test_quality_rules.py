@@ -72,3 +72,10 @@ def test_distance_is_jensen_shannon(spark):
 
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_words_are_common_words_too(spark):
+    text = " ".join(["therefore", "government", "therefore", "understanding"] * 20)
+    reference = language_references(spark.createDataFrame([(1, text, "en", "x")], SCHEMA)).first()
+    assert reference.common_words == ["therefore", "government", "understanding"]
+    assert reference.word_shares == pytest.approx([0.5, 0.25, 0.25, 0])
