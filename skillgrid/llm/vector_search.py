@@ -36,11 +36,11 @@ FIRST_RINGS = 2
 ROUNDING = 1e-9
 
 
-def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """id and v, each component as floor(scale * x), of the vectors without a null or non-finite component."""
+def quantized(vectors: DataFrame, scale: int = 256, keep: tuple[str, ...] = ()) -> DataFrame:
+    """id, the columns `keep` and v, each component as floor(scale * x), of vectors without a null or non-finite component."""
     whole = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.where(F.col("v").isNotNull()).where(whole)
-            .select("id", F.transform("v", lambda x: F.floor(x.cast("double") * scale)).alias("v")))
+            .select("id", *keep, F.transform("v", lambda x: F.floor(x.cast("double") * scale)).alias("v")))
 
 
 def _matrix(column: pd.Series, width: int) -> np.ndarray:
