@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrid.llm import (licenses, line_dedup, mixing, near_duplicates, packing, quality_classifier,
+from skillgrid.llm import (lexical_search, licenses, line_dedup, mixing, near_duplicates, packing, quality_classifier,
                            quality_rules, repeated_text, vector_search)
 from skillgrid.llm.common import stored, word_count
 from skillgrid.sources.tables import read_table
@@ -76,3 +76,8 @@ def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """Every licence notice in the documents, with its family and how sure that is."""
     docs = read_table(spark, base, "documents")
     return licenses.find_licences(docs, licenses.train(docs))
+
+
+def documents_for_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by the terms they share with it."""
+    return lexical_search.search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
