@@ -80,7 +80,8 @@ def write_archives(captures: DataFrame, folder: str) -> None:
 
     `captures` has capture_id, url, captured_at (timestamp), request (the HTTP
     request), content_type, payload (binary) and notes ("name: value" lines);
-    nulls count as empty, a null url is left out. Captures without an id take no part.
+    nulls count as empty, a null url is left out. Captures without an id take no
+    part, and those that share one come back as one.
     """
     whole = captures.where(F.col("capture_id").isNotNull()).select(
         "capture_id", "url", "captured_at", "content_type",
@@ -165,27 +166,28 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         _records, _RECORD_SCHEMA)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per response or revisit, with the request and metadata records of the same transaction.
+def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
+    """One row per transaction with a response or revisit, joined with its request and metadata records.
 
     Records belong together when they name the same record in WARC-Concurrent-To
-    or are the one named. Returns record_id, record_type, target_uri,
+    or are the one named, so one pass over the archives and one shuffle by that
+    name join all three kinds. Returns record_id, record_type, target_uri,
     recorded_at, refers_to, payload_bytes and payload_digest (of the full
-    payload, for revisits too), and the structs response (http_head, payload),
-    request and metadata (record_id, http_head, content), null where missing.
-    Of several requests in a transaction, that with the smallest id counts.
+    payload, for revisits too), http_head, payload (null for revisits; left out
+    and not shuffled without `payloads`), and the structs request and metadata
+    (record_id, http_head, content), null where missing. Of several records of
+    one kind in a transaction, that with the smallest id counts.
     """
-    linked = records.withColumn("transaction", F.coalesce("concurrent_to", "record_id"))
     revisit = F.col("record_type") == "revisit"
     stated = F.regexp_extract("http_head", r"(?i)(?:^|\n)content-length: *(\d+)", 1).try_cast("bigint")
-    responses = linked.where(F.col("record_type").isin("response", "revisit")).select(
-        "transaction", "record_id", "record_type", "target_uri", "recorded_at", "refers_to",
+    response = F.struct(
+        "record_id", "record_type", "target_uri", "recorded_at", "refers_to",
         F.when(revisit, stated).otherwise(F.octet_length("content")).cast("bigint").alias("payload_bytes"),
         F.when(revisit, F.regexp_replace("named_digest", "^sha256:", "")).otherwise(F.sha2("content", 256)).alias("payload_digest"),
-        F.struct("http_head", F.when(~revisit, F.col("content")).alias("payload")).alias("response"))
-
-    def others(kind: str) -> DataFrame:
-        return linked.where(F.col("record_type") == kind).groupBy("transaction").agg(
-            F.min(F.struct("record_id", "http_head", "content")).alias(kind))
-
-    return responses.join(others("request"), "transaction", "left").join(others("metadata"), "transaction", "left").drop("transaction")
+        "http_head", *([F.when(~revisit, F.col("content")).alias("payload")] if payloads else []))
+    other = F.struct("record_id", "http_head", "content")
+    kinds = {"response": (response, ("response", "revisit")), "request": (other, ("request",)), "metadata": (other, ("metadata",))}
+    linked = records.select(F.coalesce("concurrent_to", "record_id").alias("transaction"), *[
+        F.when(F.col("record_type").isin(*types), row).alias(kind) for kind, (row, types) in kinds.items()])
+    return (linked.groupBy("transaction").agg(*[F.min(kind).alias(kind) for kind in kinds])
+            .where(F.col("response").isNotNull()).select("response.*", "request", "metadata"))

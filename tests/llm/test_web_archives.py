@@ -46,7 +46,7 @@ def test_round_trip(spark, tmp_path, monkeypatch, busiest):
     assert {r.id: (r.payload_bytes, r.payload_digest, r.record_type, r["first"]) for r in rows} == expected(PAYLOADS)
     assert len(rows) == len(PAYLOADS)
     for r in rows:
-        assert r.response.payload == (None if r.record_type == "revisit" else PAYLOADS[r.id] or b"")
+        assert r.payload == (None if r.record_type == "revisit" else PAYLOADS[r.id] or b"")
         assert r.request.http_head == f"GET /{r.id} HTTP/1.1" and r.metadata.content == f"note: {r.id}".encode()
         assert r.target_uri == (None if r.id == 2 else f"https://example.org/WARC/1.0/{r.id}%0D%0AX: y")
         assert r.recorded_at == "2026-01-02T03:04:05Z"
@@ -57,7 +57,7 @@ def test_no_rows_repeated_rows_and_null_ids(spark, tmp_path):
     assert assemble_captures(read_records(spark, str(tmp_path / "none"))).count() == 0
     write_archives(captures(spark, [(1, LONG), (1, LONG), (2, LONG), (None, LONG)]), str(tmp_path / "some"))
     found = assemble_captures(read_records(spark, str(tmp_path / "some"))).select("record_id", "record_type").collect()
-    assert sorted(r.record_type for r in found) == ["response", "response", "revisit"]
+    assert sorted(r.record_type for r in found) == ["response", "revisit"]
 
 
 def record(kind, name, block, *more):
@@ -75,7 +75,7 @@ def test_archives_of_other_writers(spark, tmp_path):
     (tmp_path / "a" / "x.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in records))
     found = {r.record_id: r for r in assemble_captures(read_records(spark, str(tmp_path / "a"))).collect()}
     assert found.keys() == {"<r>", "<alone>"} and found["<alone>"].request is None and found["<r>"].metadata is None
-    assert found["<r>"].request.record_id == "<q>" and found["<r>"].response.payload == b"hi"
+    assert found["<r>"].request.record_id == "<q>" and found["<r>"].payload == b"hi"
     (tmp_path / "a" / "y.warc.gz").write_bytes(gzip.compress(records[2][:-12]))
     with pytest.raises(Exception, match="ends within a record"):
         read_records(spark, str(tmp_path / "a")).collect()
