@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from skillgrid.jobs.common import tables
-from skillgrid.operators import competencies, marts, matching, sampling, similarity, workforce
+from skillgrid.operators import competencies, marts, matching, sampling, similarity, staffing, workforce
 
 
 def site_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -155,3 +155,8 @@ def similar_employees(spark: SparkSession, base: str) -> DataFrame:
 def task_load_per_candidate(spark: SparkSession, base: str) -> DataFrame:
     """Tasks due per role and week, against the employees who can take them."""
     return matching.task_load_per_candidate(*tables(spark, base, "employees", "tasks"))
+
+
+def weekly_task_plan(spark: SparkSession, base: str) -> DataFrame:
+    """For every task, whether someone qualified can do it in its week, and who; tasks with earlier deadlines go first."""
+    return staffing.weekly_task_plan(*tables(spark, base, "employees", "tasks"))

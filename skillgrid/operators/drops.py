@@ -52,30 +52,31 @@ def resent_files(records: DataFrame, entity: str) -> DataFrame:
     """Files that repeat an earlier file row for row, with the earliest original.
 
     Each file gets an order-independent fingerprint: its row count and two
-    independent 64-bit XOR-folded hashes of (sheet_row, record). Files with
+    independent sums over hashes of (sheet_row, record). Files with
     equal fingerprints form one group, ranked by arrival; the repeat
     relation is an equivalence, so `copies` is the number of earlier files
-    in the group. Each candidate is then verified row by row against its
-    group's original only, never against all pairs.
+    in the group. Each candidate is then verified against its group's original
+    only, never against all pairs: both must hold every (sheet_row, record)
+    equally often.
     """
+    total = lambda hashed: F.sum(hashed.cast("decimal(38,0)"))
     fp = records.groupBy("source_file").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("rows"),
-        F.bit_xor(F.xxhash64(F.lit("a"), "sheet_row", "record")).alias("h1"),
-        F.bit_xor(F.xxhash64(F.lit("b"), "record", "sheet_row")).alias("h2"))
+        total(F.xxhash64(F.lit("a"), "sheet_row", "record")).alias("h1"),
+        total(F.xxhash64(F.lit("b"), "record", "sheet_row")).alias("h2"))
     group = Window.partitionBy("rows", "h1", "h2").orderBy("received_at", "source_file")
     ranked = fp.select("source_file", "rows",
                        F.first("source_file").over(group).alias("original_file"),
                        (F.row_number().over(group) - 1).cast("bigint").alias("copies"))
     candidates = ranked.where(F.col("copies") > 0)
-    # Verify: every row of the candidate has the same record under the same
-    # sheet_row in the original.
-    mine = records.select("source_file", "sheet_row", "record").join(
-        candidates.select("source_file", "original_file", "rows"), "source_file")
-    theirs = records.select(F.col("source_file").alias("original_file"), "sheet_row",
-                            F.col("record").alias("original_record"))
-    same = mine.join(theirs, ["original_file", "sheet_row"], "left").groupBy("source_file", "rows").agg(
-        F.count(F.when(F.col("record") == F.col("original_record"), 1)).alias("equal_rows"))
+    asked = candidates.select("source_file").union(candidates.select("original_file")).distinct()
+    rows = records.join(asked, "source_file", "left_semi").groupBy("source_file", "sheet_row", "record").agg(
+        F.count(F.lit(1)).alias("times"))
+    mine = rows.join(candidates.select("source_file", "original_file", "rows"), "source_file")
+    theirs = rows.withColumnRenamed("source_file", "original_file")
+    same = mine.join(theirs, ["original_file", "sheet_row", "record", "times"]).groupBy("source_file", "rows").agg(
+        F.sum("times").alias("equal_rows"))
     verified = same.where(F.col("equal_rows") == F.col("rows")).select("source_file")
     return candidates.join(verified, "source_file", "left_semi").select(
         F.lit(entity).alias("entity"), "source_file", "original_file", "copies")

@@ -95,15 +95,15 @@ def rows_with_violations(records: DataFrame, spec: EntitySpec) -> DataFrame:
     return parsed.select("*", F.size(violation_array(spec)).alias("n_violations"))
 
 
-def checked_rows(records: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Raw rows reduced to their typed business columns and violation count.
+def checked_rows(records: DataFrame, spec: EntitySpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw rows reduced to their typed business columns and violation count, and the columns `keep`.
 
     One projection over the parsed cells: everything a load needs (the
     per-file gate and the upsert values) without the parsed map, so it is
     compact enough to persist when several outputs of one run read it.
     """
     parsed = with_cells(records)
-    return parsed.select(*RAW_KEY, "received_at", *conformed_columns(spec),
+    return parsed.select(*RAW_KEY, "received_at", *keep, *conformed_columns(spec),
                          F.size(violation_array(spec)).alias("n_violations"))
 
 

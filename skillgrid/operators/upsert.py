@@ -80,17 +80,18 @@ def file_offsets(files: DataFrame) -> DataFrame:
         F.col("source_file").alias("offset_file"), (F.col("before_day") + F.col("within_day")).alias("offset"))
 
 
-def winners(accepted: DataFrame, spec: EntitySpec) -> DataFrame:
+def winners(accepted: DataFrame, spec: EntitySpec, order: Column | None = None) -> DataFrame:
     """Per key: the values of its last accepted row and its first accepted row.
 
-    When the rows carry their file's id `offset`, the first row keeps it too.
+    The last row is the last in drop order, or in `order` if given. When the
+    rows carry their file's id `offset`, the first row keeps it too.
     """
     values = F.struct(*[F.col(c) for c in spec.value_columns])
     first = [F.col("received_at"), F.col("source_file"), F.col("sheet_row")]
     if "offset" in accepted.columns:
         first.append(F.col("offset"))
     return accepted.groupBy(spec.key).agg(
-        F.max_by(values, _order()).alias("w"),
+        F.max_by(values, _order() if order is None else order).alias("w"),
         F.min(F.struct(*first)).alias("first"))
 
 
@@ -101,7 +102,7 @@ def max_stored_id(stored: DataFrame) -> int:
 
 
 def _loaded_parts(stored: DataFrame, records: DataFrame, spec: EntitySpec,
-                  checked: DataFrame | None = None) -> DataFrame:
+                  checked: DataFrame | None = None, order: Column | None = None) -> DataFrame:
     """Winners of the accepted files, with the id each key gets if it is new.
 
     The accepted rows are the checked rows joined to the per-file table of
@@ -119,7 +120,7 @@ def _loaded_parts(stored: DataFrame, records: DataFrame, spec: EntitySpec,
     offsets = file_offsets(file_checks(checked)).withColumnRenamed("offset_file", "source_file")
     accepted = checked.join(offsets, "source_file", "inner")
     base = max_stored_id(stored)
-    return winners(accepted, spec).select(
+    return winners(accepted, spec, order).select(
         "*",
         (F.lit(base) + F.col("first.offset") + F.col("first.sheet_row")).cast("bigint").alias("candidate_id"),
         utc_wall_clock(F.col("first.received_at")).alias("first_at"))
@@ -136,13 +137,16 @@ def new_keys(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFra
 
 
 def apply_drops(stored: DataFrame, records: DataFrame, spec: EntitySpec,
-                checked: DataFrame | None = None) -> DataFrame:
+                checked: DataFrame | None = None, order: Column | None = None) -> DataFrame:
     """The stored table after applying every drop file in order (see module doc).
 
+    `order` ranks the rows of `checked` that supply a key's values, if that is
+    not the order of arrival; ids and audit times follow arrival all the same.
+
     Pass `checked` (from `checked_rows`, typically persisted) when the same
     run also reports on the drops, so each raw row is parsed once.
     """
-    batch = _loaded_parts(stored, records, spec, checked).select(
+    batch = _loaded_parts(stored, records, spec, checked, order).select(
         F.col(spec.key).alias("b_key"), "w", F.col("candidate_id").alias("new_id"), "first_at")
     s = stored.alias("s")
     joined = s.join(batch, F.col(f"s.{spec.key}") == F.col("b_key"), "full")

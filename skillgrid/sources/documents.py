@@ -22,14 +22,18 @@ def write_json_lines(docs: DataFrame, path: str) -> None:
     docs.select("doc").write.mode("errorifexists").text(path)
 
 
-def records_from_json(df: DataFrame, column: str, headers: tuple[str, ...]) -> DataFrame:
-    """Expand a JSON array of objects into ordered records, one row per object.
+def records_from_json(batches: DataFrame, column: str) -> DataFrame:
+    """Expand texts that each hold a JSON array of objects: one row per object, in place of `column`.
 
-    Keys are case-sensitive; `row_seq` numbers the objects from 1 in array order.
+    `row_seq` numbers the objects of a text from 1 and `record` is the object's
+    own JSON, with all its keys. A text that is no complete array of objects
+    gives a single row with row_seq 0 and no record, and stops no other text.
     """
-    schema = "array<struct<{}>>".format(",".join(f"`{h}`: string" for h in headers))
-    parsed = df.select("*", F.posexplode(F.from_json(F.col(column), schema)).alias("pos", "obj"))
-    return parsed.select(
-        *[c for c in df.columns if c != column],
-        (F.col("pos") + 1).alias("row_seq"),
-        *[F.col("obj").getField(h).alias(h) for h in headers])
+    # As a member of an object, an array can't be followed by anything else.
+    whole = F.concat(F.lit('{"batch":'), F.col(column), F.lit("}"))
+    objects = F.from_json(whole, "batch array<map<string,string>>").getField("batch")
+    texts = F.from_json(whole, "batch array<string>").getField("batch")
+    complete = F.coalesce(F.forall(objects, lambda o: o.isNotNull()), F.lit(False))
+    rows = F.when(complete, F.transform(texts, lambda t, i: F.struct((i + 1).alias("row_seq"), t.alias("record")))).otherwise(
+        F.array(F.struct(F.lit(0).alias("row_seq"), F.lit(None).cast("string").alias("record"))))
+    return batches.select(*[c for c in batches.columns if c != column], F.inline(rows))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import inspect
 
-from skillgrid.jobs import accounts, analytics, loads, marts, plans, streams
+from skillgrid.jobs import accounts, analytics, loads, marts, plans, recovery, streams
 
 JOBS = {}
-for module in (marts, analytics, accounts, loads, plans, streams):
+for module in (marts, analytics, accounts, loads, plans, recovery, streams):
     for name, fn in inspect.getmembers(module, inspect.isfunction):
         if fn.__module__ == module.__name__ and not name.startswith("_"):
             JOBS[name] = fn

@@ -86,11 +86,12 @@ def test_no_data_run_changes_no_stored_table(spark):
     assert matrix.count() == marts.skills_matrix_from_tables(employees, tasks).count()
 
 
-def test_records_from_json_keeps_order_and_case(spark):
+def test_records_from_json(spark):
     from skillgrid.sources.documents import records_from_json
-
-    # Made-up batch text for the test.
-    batch = spark.createDataFrame([("b1", '[{"Team": "A", "team": "x"}, {"Team": null}, {"Other": 1}]')],
-                                  "batch string, body string")
-    rows = records_from_json(batch, "body", ("Team", "Other")).collect()
-    assert [(r["row_seq"], r["Team"], r["Other"]) for r in rows] == [(1, "A", None), (2, None, None), (3, None, "1")]
+    good = {1: ' [{"Team": "A", "team": null}, {"n": {"x": [1, 37.0]}}, {"Team": "A", "team": null}] ', 2: "[]"}
+    # Deliberately broken texts, made up for the test.
+    bad = {3: '[{"a": 1}, {"a": 2}', 4: "[1]", 5: '["{}"]', 6: '{"a": 1}', 7: '[{"a": 1}] x', 8: '[{"a": 1}]]', 9: "", 10: None, 11: '[{}, null]'}
+    batch = spark.createDataFrame([*good.items(), *bad.items()], "id int, body string")
+    rows = sorted((r.id, r.row_seq, json.loads(r.record) if r.record else None) for r in records_from_json(batch, "body").collect())
+    first = {"Team": "A", "team": None}
+    assert rows == [(1, 1, first), (1, 2, {"n": {"x": [1, 37.0]}}), (1, 3, first)] + [(i, 0, None) for i in bad]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import re
@@ -217,3 +218,13 @@ def test_a_dominant_match_key_is_made_in_parts(spark, monkeypatch):
     pairs = mart_ops.matched_pairs(employees, tasks).select("e.employee_id", "t.task_id", "t.part").collect()
     assert len(pairs) == len({(r.employee_id, r.task_id) for r in pairs}) == 60 * 90
     assert len({r.part for r in pairs}) > 30
+
+
+def test_resent_files_with_repeated_rows(spark):
+    from skillgrid.operators.drops import resent_files
+    # Files made up for the test: rows of (sheet_row, record), some of them twice.
+    files = {"a": [(2, "x"), (2, "x"), (3, "y")], "b": [(3, "y"), (2, "x"), (2, "x")], "c": [(2, "x"), (3, "y"), (3, "y")],
+             "d": [(2, "x"), (3, "y")], "e": [(2, "z"), (2, "z")], "f": [(3, "z"), (3, "z")], "g": [(2, "x"), (2, "x"), (3, "y")]}
+    rows = [(f, dt.datetime(2026, 1, 1, hour), *row) for hour, (f, rows) in enumerate(files.items()) for row in rows]
+    found = resent_files(spark.createDataFrame(rows, "source_file string, received_at timestamp, sheet_row int, record string"), "x")
+    assert {tuple(r) for r in found.collect()} == {("x", "b", "a", 1), ("x", "g", "a", 2)}
