@@ -13,6 +13,7 @@ import json
 import zlib
 from bisect import insort
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -35,24 +36,25 @@ def token_encoder(path: str):
 
     If the file's merges come in the order of their ids, as is usual, the ids
     alone say what to merge first, and the same ids come several times faster
-    from an encoder over ranks. Special tokens in a text are ordinary text.
+    from an encoder over ranks. Texts that spell out a special token, which is
+    one id then, go to the tokenizer itself.
     """
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
+    tokenizer = cache(lambda: Tokenizer.from_file(path))
+    exact = lambda text: tokenizer().encode(text, add_special_tokens=False).ids
     vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
     merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
     splitter = spec.get("pre_tokenizer") or {}
     plain = (splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
              and splitter.get("use_regex", True) and not spec.get("normalizer"))
     if plain and merged == sorted(merged):
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        special = [t["content"] for t in spec.get("added_tokens", [])]
         to_byte = _byte_of_character()
         ranks = {bytes(to_byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-        return tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
-                                 special_tokens={}).encode_ordinary
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        ordinary = tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return lambda text: exact(text) if any(t in text for t in special) else ordinary(text)
+    return exact
 
 
 def _byte_of_character() -> dict[str, int]:

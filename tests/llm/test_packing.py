@@ -12,17 +12,20 @@ from tokenizers import Tokenizer
 from skillgrid.llm.packing import pack, plan_packing, token_encoder, training_sequences
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD_TEXTS = ["", " ", "\n\n  a", "It's 12 o'clock,\t x  \r\n y ", "naïve façade 日本語 🙂🙂 \x00\x1f", "<|endoftext|> <|x|>",
+ODD_TEXTS = ["", " ", "\n\n  a", "It's 12 o'clock,\t x  \r\n y ", "naïve façade 日本語 🙂🙂 \x00\x1f", "<|endoftext|> <|x|>", "a <|endoftext|> b",
              "a" * 5000, "   " * 700, "1234567 ٣٤ ½ ²", "don't we'll I'M", " x y\u0085z"]
 
 
 def test_ids_equal_the_tokenizer_library():
     library = Tokenizer.from_file(TOKENIZER)
-    library.encode_special_tokens = True
     for text in ODD_TEXTS:
         assert token_encoder(TOKENIZER)(text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_special_token_in_a_text_is_one_id():
+    assert len(token_encoder(TOKENIZER)("a <|endoftext|> b")) == 4
+
+
 def test_plan_places_every_piece_once_and_wastes_little():
     rng = random.Random(2)
     for _ in range(30):
