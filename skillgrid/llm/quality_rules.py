@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from skillgrid.llm.common import SPACES, stored, words
 
-#: Lower-case letters and white space come first; then these, then all other characters.
-OTHER_CLASSES = (r"[.,;:?'()-]", r"\p{Lu}", r"\p{Nd}")
+#: Lower-case letters and white space come first; then these (the last are letters of scripts without case), then all other characters.
+OTHER_CLASSES = (r"[.,;:?'()-]", r"\p{Lu}", r"\p{Nd}", r"[\p{Lo}\p{M}]")
 COMMON_WORDS = 24
 WINDOW = 5
 MIN_WORDS = 10

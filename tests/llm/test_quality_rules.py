@@ -79,3 +79,13 @@ def test_long_words_are_common_words_too(spark):
     reference = language_references(spark.createDataFrame([(1, text, "en", "x")], SCHEMA)).first()
     assert reference.common_words == ["therefore", "government", "understanding"]
     assert reference.word_shares == pytest.approx([0.5, 0.25, 0.25, 0])
+
+
+def test_symbols_differ_from_letters_without_case(spark):
+    # Chinese-looking words and rows of symbols, made up for the test.
+    rng = random.Random(4)
+    line = lambda letters: " ".join("".join(rng.choices(letters, k=4)) for _ in range(120))
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    rows = [(i, line(letters), "zh", "x") for i in range(30)] + [(99, line("§¤¶■◆●"), "zh", "x")]
+    kept = {r.doc_id: (r.kept, r.character_distance) for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept[99][0] is False and kept[99][1] > 0.5 and kept[0] == (True, kept[0][1])
