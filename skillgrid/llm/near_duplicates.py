@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.llm.common import new_name, stored
@@ -77,11 +77,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """`docs` with one document of each near-duplicate group, the one with the smallest doc_id.
 
-    A doc_id that occurs in several rows counts as one document, of which one
-    row stays. Rows with a null doc_id cannot be told apart and stay.
+    A doc_id that occurs in several rows counts as one document, of which the
+    row with the first text stays. Rows with a null doc_id cannot be told apart and stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     key = new_name(docs.columns, "kept_id")
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key)).distinct()
-    survivors = docs.join(kept, F.col("doc_id") == F.col(key), "left_semi").dropDuplicates(["doc_id"])
+    place = new_name(docs.columns, "place")
+    others = F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("doc_id", "text")], F.lit(0).alias(place)))
+    same_id = Window.partitionBy("doc_id").orderBy("text", others)
+    survivors = (docs.join(kept, F.col("doc_id") == F.col(key), "left_semi")
+                 .withColumn(place, F.row_number().over(same_id)).where(F.col(place) == 1).drop(place))
     return survivors.unionByName(docs.where(F.col("doc_id").isNull()))

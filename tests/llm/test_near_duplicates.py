@@ -83,3 +83,10 @@ def test_components_of_chains_stars_and_loops(spark):
     want = {i: 10 for i in range(10, 61)} | {i: 5 for i in [5, *range(100, 140)]} | {7: 7, 8: 7}
     assert got == want
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_an_id_with_two_texts_keeps_the_first(spark):
+    rows = [(1, "b one two three", "y"), (1, "a four five six", "x"), (1, "a four five six", "w")]
+    for order in (rows, rows[::-1]):
+        kept = drop_near_duplicates(spark.createDataFrame(order, "doc_id bigint, text string, Place string")).collect()
+        assert [tuple(r) for r in kept] == [(1, "a four five six", "w")]
