@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.llm.common import stored
@@ -97,9 +97,11 @@ def _triggers(docs: DataFrame, length: int) -> DataFrame:
 
 def _repeated_phrases(docs: DataFrame, length: int) -> DataFrame:
     """Phrases whose trigger occurs again: trigger, phrase (a hash of their text), doc_id, first and last."""
-    triggers = _triggers(docs, length)
-    again = triggers.groupBy("trigger").count().where("count > 1").select("trigger")
-    wanted = triggers.join(again, "trigger", "left_semi").groupBy("doc_id").agg(F.collect_list("first").alias("firsts"))
+    # The neighbours in the order of a trigger tell whether it occurs again, so triggers are shuffled once.
+    alike = Window.partitionBy("trigger").orderBy("doc_id", "first")
+    triggers = _triggers(docs, length).select("doc_id", "first", F.coalesce(
+        F.lag("first").over(alike), F.lead("first").over(alike)).alias("other"))
+    wanted = triggers.where(F.col("other").isNotNull()).groupBy("doc_id").agg(F.collect_list("first").alias("firsts"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,10 +142,9 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     shared = dictionary.groupBy("trigger").count().where("count > 1").select("trigger")
     edges = dictionary.join(shared, "trigger", "left_semi").select("earliest.*")
-    single = stored(_single_strings(docs, edges, length))
-    known = single.groupBy("string").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = single.join(known, "string").where(place != F.col("earliest")).select(
-        "doc_id", "first", F.col("first").alias("last"))
+    same = Window.partitionBy("string").orderBy("doc_id", "first")
+    later = _single_strings(docs, edges, length).select("doc_id", "first", F.first(place).over(same).alias("earliest")).where(
+        place != F.col("earliest")).select("doc_id", "first", F.col("first").alias("last"))
     return copies.unionByName(later)
 
 
@@ -153,12 +154,17 @@ def drop_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Earlier means in a document with a smaller doc_id, or further to the front
     of the same one. Texts count as UTF-8 bytes, null as none, and strings are
     judged on the texts as given. Returns doc_id, n_bytes, n_removed, n_spans
-    (runs of removed bytes), kept (binary) and kept_sha256. A doc_id names one
-    text: rows that repeat both lose the same bytes. Rows with a null doc_id
-    are compared with nothing and stay whole.
+    (runs of removed bytes), kept (binary) and kept_sha256. Rows that repeat both
+    doc_id and text lose the same bytes. Rows with a null doc_id, or one that
+    names several texts, are compared with nothing and stay whole.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    runs = repeated_starts(texts.where(F.col("doc_id").isNotNull()), length).groupBy("doc_id").agg(
+    said = F.xxhash64(F.coalesce("text", F.lit("")))
+    unclear = stored(texts.groupBy("doc_id").agg(F.min(said).alias("a"), F.max(said).alias("b")).where("a != b").select("doc_id"))
+    compared = texts.where(F.col("doc_id").isNotNull())
+    if not unclear.isEmpty():
+        compared = compared.join(unclear, "doc_id", "left_anti")
+    runs = repeated_starts(compared, length).groupBy("doc_id").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

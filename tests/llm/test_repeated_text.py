@@ -53,3 +53,18 @@ def test_odd_rows_and_empty_table(spark):
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in drop_repeated_text(docs).collect()) == [
         (0, 300, 0), (4, 10, 0), (4, 10, 0)]
     assert drop_repeated_text(docs.limit(0)).count() == 0
+
+
+def test_one_id_with_two_texts_stays_whole(spark):
+    rng = random.Random(1)
+    text = "".join(rng.choices("abcdef ", k=400))
+    docs = spark.createDataFrame([(1, text), (2, text), (2, text[::-1]), (3, text), (3, text)], "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.n_removed) for r in drop_repeated_text(docs).collect()) == [(1, 0), (2, 0), (2, 0), (3, 400), (3, 400)]
+
+
+def test_a_very_long_text(spark):
+    rng = random.Random(1)
+    own, copied = ("".join(rng.choices("abcdef ", k=n)) for n in (3_000_000, 5_000))
+    docs = spark.createDataFrame([(1, copied), (2, own + copied)], "doc_id bigint, text string")
+    removed = {r.doc_id: r.n_removed for r in drop_repeated_text(docs).collect()}
+    assert removed == {1: 0, 2: 5_000}
