@@ -31,6 +31,8 @@ from skillgrid.llm.common import stored
 LENGTH = 100
 #: Bytes in a gram. Long enough that grams seldom repeat by chance.
 GRAM = 40
+#: Phrases with one trigger that a task compares by itself; those of busier triggers are shuffled string by string.
+PHRASES_AT_ONCE = 5000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -116,20 +118,55 @@ def _repeated_phrases(docs: DataFrame, length: int) -> DataFrame:
     return docs.join(wanted, "doc_id").mapInPandas(cut, "trigger bigint, phrase bigint, doc_id bigint, first int, last int")
 
 
-def _single_strings(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """string (a digest), doc_id and first of every string in the phrases `edges` (doc_id, first, last)."""
-    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs")).select(
-        "doc_id", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts"))
+def _edge_texts(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+    """trigger, doc_id, first and said, the bytes that the strings of a phrase cover, of the phrases `edges`."""
+    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for row in batch.itertuples():
                 data = _bytes(row.text)
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(row.firsts, row.lasts)])
-                yield pd.DataFrame({"string": [xxhash.xxh3_128_digest(data[i:i + length]) for i in starts.tolist()],
-                                    "doc_id": row.doc_id, "first": starts})
+                rows += [(r["trigger"], row.doc_id, r["first"], data[r["first"]:r["last"] + length]) for r in row.runs]
+            yield pd.DataFrame(rows, columns=["trigger", "doc_id", "first", "said"])
+
+    return docs.join(wanted, "doc_id").mapInPandas(cut, "trigger bigint, doc_id bigint, first int, said binary")
+
+
+def _later_strings(texts: DataFrame, length: int) -> DataFrame:
+    """doc_id, first and last: runs of strings that an earlier phrase with the same trigger has too.
+
+    Phrases come trigger by trigger and in the order of the corpus, so a task
+    only remembers the strings of one trigger.
+    """
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trigger, seen = None, set()
+        for batch in batches:
+            found = []
+            for row in batch.itertuples():
+                if row.trigger != trigger:
+                    trigger, seen = row.trigger, set()
+                strings = [xxhash.xxh3_128_digest(row.said[i:i + length]) for i in range(len(row.said) - length + 1)]
+                again = np.array([s in seen for s in strings])
+                seen.update(strings)
+                edges = np.flatnonzero(np.diff(again, prepend=False, append=False)).reshape(-1, 2)
+                found += [(row.doc_id, row.first + a, row.first + b - 1) for a, b in edges.tolist()]
+            yield pd.DataFrame(found, columns=["doc_id", "first", "last"])
+
+    return texts.repartition("trigger").sortWithinPartitions("trigger", "doc_id", "first").mapInPandas(
+        compare, "doc_id bigint, first int, last int")
+
+
+def _single_strings(texts: DataFrame, length: int) -> DataFrame:
+    """string (a digest), doc_id and first of every string of the phrases `texts`."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                starts = range(len(row.said) - length + 1)
+                yield pd.DataFrame({"string": [xxhash.xxh3_128_digest(row.said[i:i + length]) for i in starts],
+                                    "doc_id": row.doc_id, "first": [row.first + i for i in starts]})
 
-    return docs.join(wanted, "doc_id").mapInPandas(cut, "string binary, doc_id bigint, first int")
+    return texts.mapInPandas(cut, "string binary, doc_id bigint, first int")
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -140,11 +177,14 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     earliest = F.struct("earliest.doc_id", "earliest.first")
     copies = found.join(dictionary, ["trigger", "phrase"]).where(place != earliest).select("doc_id", "first", "last")
 
-    shared = dictionary.groupBy("trigger").count().where("count > 1").select("trigger")
-    edges = dictionary.join(shared, "trigger", "left_semi").select("earliest.*")
-    same = Window.partitionBy("string").orderBy("doc_id", "first")
-    later = _single_strings(docs, edges, length).select("doc_id", "first", F.first(place).over(same).alias("earliest")).where(
-        place != F.col("earliest")).select("doc_id", "first", F.col("first").alias("last"))
+    shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases")).where("phrases > 1")
+    edges = dictionary.join(shared, "trigger").select("trigger", "phrases", "earliest.*")
+    few, many = edges.where(F.col("phrases") <= PHRASES_AT_ONCE), edges.where(F.col("phrases") > PHRASES_AT_ONCE)
+    later = _later_strings(_edge_texts(docs, few, length), length)
+    if not many.isEmpty():
+        same = Window.partitionBy("string").orderBy("doc_id", "first")
+        spread = _single_strings(_edge_texts(docs, many, length), length).withColumn("earliest", F.first(place).over(same))
+        later = later.unionByName(spread.where(place != F.col("earliest")).select("doc_id", "first", F.col("first").alias("last")))
     return copies.unionByName(later)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
+from skillgrid.llm import repeated_text
 from skillgrid.llm.repeated_text import drop_repeated_text
 
 
@@ -39,7 +42,9 @@ def made_up_texts():
     return dict(zip(rng.sample(range(1000), len(texts)), texts))
 
 
-def test_equals_a_search_for_every_string(spark):
+@pytest.mark.parametrize("at_once", [5000, 2])
+def test_equals_a_search_for_every_string(spark, monkeypatch, at_once):
+    monkeypatch.setattr(repeated_text, "PHRASES_AT_ONCE", at_once)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id bigint, text string, kept int").repartition(5)
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in drop_repeated_text(docs).collect()}
