@@ -84,53 +84,51 @@ def _bytes(text: str | None) -> bytes:
 
 
 def _triggers(docs: DataFrame, length: int) -> DataFrame:
-    """trigger, doc_id and first of every phrase."""
+    """trigger, doc_id, first and last of every phrase."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for some in range(0, len(batch), 500):
                 part = batch.iloc[some:some + 500]
                 found = [phrases(np.frombuffer(_bytes(t), "uint8"), length) for t in part["text"]]
-                yield pd.DataFrame({"trigger": np.concatenate([f[2] for f in found]),
-                                    "doc_id": np.repeat(part["doc_id"].to_numpy("int64"), [len(f[0]) for f in found]),
-                                    "first": np.concatenate([f[0] for f in found])})
+                first, last, trigger = (np.concatenate(column) for column in zip(*found))
+                yield pd.DataFrame({"trigger": trigger, "first": first, "last": last,
+                                    "doc_id": np.repeat(part["doc_id"].to_numpy("int64"), [len(f[0]) for f in found])})
 
-    return docs.mapInPandas(parse, "trigger bigint, doc_id bigint, first int")
+    return docs.mapInPandas(parse, "trigger bigint, doc_id bigint, first int, last int")
 
 
 def _repeated_phrases(docs: DataFrame, length: int) -> DataFrame:
     """Phrases whose trigger occurs again: trigger, phrase (a hash of their text), doc_id, first and last."""
     # The neighbours in the order of a trigger tell whether it occurs again, so triggers are shuffled once.
     alike = Window.partitionBy("trigger").orderBy("doc_id", "first")
-    triggers = _triggers(docs, length).select("doc_id", "first", F.coalesce(
-        F.lag("first").over(alike), F.lead("first").over(alike)).alias("other"))
-    wanted = triggers.where(F.col("other").isNotNull()).groupBy("doc_id").agg(F.collect_list("first").alias("firsts"))
+    triggers = _triggers(docs, length).withColumn("other", F.coalesce(F.lag("first").over(alike), F.lead("first").over(alike)))
+    wanted = triggers.where(F.col("other").isNotNull()).groupBy("doc_id").agg(
+        *[F.collect_list(c).alias(f"{c}s") for c in ("trigger", "first", "last")])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 data = _bytes(row.text)
-                first, last, trigger = phrases(np.frombuffer(data, "uint8"), length)
-                at = np.searchsorted(first, np.unique(row.firsts))
-                said = [xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(first[at], last[at])]
-                yield pd.DataFrame({"trigger": trigger[at], "phrase": np.array(said, dtype="uint64").view("int64"),
-                                    "doc_id": row.doc_id, "first": first[at], "last": last[at]})
+                said = [xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(row.firsts.tolist(), row.lasts.tolist())]
+                yield pd.DataFrame({"trigger": row.triggers, "phrase": np.array(said, dtype="uint64").view("int64"),
+                                    "doc_id": row.doc_id, "first": row.firsts, "last": row.lasts})
 
     return docs.join(wanted, "doc_id").mapInPandas(cut, "trigger bigint, phrase bigint, doc_id bigint, first int, last int")
 
 
 def _edge_texts(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
-    """trigger, doc_id, first and said, the bytes that the strings of a phrase cover, of the phrases `edges`."""
-    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "first", "last")).alias("runs"))
+    """The phrases `edges` (trigger, phrases, doc_id, first, last) with said, the bytes that their strings cover."""
+    wanted = edges.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "phrases", "first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for row in batch.itertuples():
                 data = _bytes(row.text)
-                rows += [(r["trigger"], row.doc_id, r["first"], data[r["first"]:r["last"] + length]) for r in row.runs]
-            yield pd.DataFrame(rows, columns=["trigger", "doc_id", "first", "said"])
+                rows += [(r["trigger"], r["phrases"], row.doc_id, r["first"], data[r["first"]:r["last"] + length]) for r in row.runs]
+            yield pd.DataFrame(rows, columns=["trigger", "phrases", "doc_id", "first", "said"])
 
-    return docs.join(wanted, "doc_id").mapInPandas(cut, "trigger bigint, doc_id bigint, first int, said binary")
+    return docs.join(wanted, "doc_id").mapInPandas(cut, "trigger bigint, phrases bigint, doc_id bigint, first int, said binary")
 
 
 def _later_strings(texts: DataFrame, length: int) -> DataFrame:
@@ -179,11 +177,12 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases")).where("phrases > 1")
     edges = dictionary.join(shared, "trigger").select("trigger", "phrases", "earliest.*")
-    few, many = edges.where(F.col("phrases") <= PHRASES_AT_ONCE), edges.where(F.col("phrases") > PHRASES_AT_ONCE)
-    later = _later_strings(_edge_texts(docs, few, length), length)
+    texts = stored(_edge_texts(docs, edges, length))
+    later = _later_strings(texts.where(F.col("phrases") <= PHRASES_AT_ONCE), length)
+    many = texts.where(F.col("phrases") > PHRASES_AT_ONCE)
     if not many.isEmpty():
         same = Window.partitionBy("string").orderBy("doc_id", "first")
-        spread = _single_strings(_edge_texts(docs, many, length), length).withColumn("earliest", F.first(place).over(same))
+        spread = _single_strings(many, length).withColumn("earliest", F.first(place).over(same))
         later = later.unionByName(spread.where(place != F.col("earliest")).select("doc_id", "first", F.col("first").alias("last")))
     return copies.unionByName(later)
 
