@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skillgrid.functions.text import list_items, row_id
 from skillgrid.functions.time import to_local_time
+from skillgrid.locations import ensure_checkpoint_dir
 from skillgrid.schemas import EMPLOYEES_STAGING_COLUMNS, LOCAL_ZONE
 
 # Columns the matrix takes from the employee, renamed, in published order.
@@ -129,9 +130,14 @@ def matched_pairs(employees: DataFrame, tasks: DataFrame) -> DataFrame:
     a few megabytes of input can make more pairs than one task should write,
     which no split by input size would notice. Keys are therefore cut by the
     pairs they will make: their tasks are dealt over parts, and their
-    employees repeated in each.
+    employees repeated in each. The keys are counted first, and without a busy
+    one this is a plain join.
     """
-    split = _split_keys(employees, tasks)
+    cond = [F.col(f"e.{a}") == F.col(f"t.{b}") for a, b in zip(EMPLOYEE_MATCH_KEYS, TASK_MATCH_KEYS)]
+    ensure_checkpoint_dir(employees.sparkSession)
+    split = _split_keys(employees, tasks).checkpoint()
+    if split.isEmpty():
+        return employees.alias("e").join(tasks.alias("t"), cond, "inner")
 
     def with_parts(side: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         same = [F.col(key) == F.col(f"k{i}") for i, key in enumerate(keys)]
@@ -140,7 +146,6 @@ def matched_pairs(employees: DataFrame, tasks: DataFrame) -> DataFrame:
     e = with_parts(employees, EMPLOYEE_MATCH_KEYS).withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).alias("e")
     t = with_parts(tasks, TASK_MATCH_KEYS).withColumn("part", F.pmod(F.xxhash64("task_id"), F.col("parts"))).alias("t")
-    cond = [F.col(f"e.{a}") == F.col(f"t.{b}") for a, b in zip(EMPLOYEE_MATCH_KEYS, TASK_MATCH_KEYS)]
     return e.join(t, [*cond, F.col("e.part") == F.col("t.part")], "inner")
 
 
