@@ -52,3 +52,28 @@ def test_each_of_several_notices_in_a_paragraph_is_found(spark):
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     found = [(r.paragraph, r.last_line, r.family) for r in find_licences(docs, train(docs)).collect()]
     assert found == [(0, 0, "proprietary"), (1, 1, "mit"), (2, 2, "mit")]
+
+
+def test_related_licences_denials_and_chance_phrases_are_told_apart(spark):
+    # Made up for the test.
+    said = {
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation": "agpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache",
+        "The tool is distributed under GPLv3 and runs anywhere.": "gpl",
+        "This tool is not released under the MIT License.": None,
+        "She reserved all rights reserved for guests": None,
+        "The license of the driver had expired under the old version of the rules.": None,
+    }
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("abcdefg", k=3)) for _ in range(40))
+    rows = list(enumerate(said)) + [(7, list(said)[3])] + [(i, f"{prose()}\n{prose()}") for i in range(1000, 1100)]
+    rows += [(5000, f"{prose()} " * 3000 + f"\n{list(said)[3]}\n" + f"{prose()} " * 3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 AS family", "2 AS paragraph")
+    found = sorted((r.doc_id, r.family) for r in find_licences(docs, train(docs)).collect())
+    want = [(i, family) for i, family in enumerate(said.values()) if family] + [(7, "mit"), (5000, "mit")]
+    assert found == sorted(want)
