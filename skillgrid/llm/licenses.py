@@ -20,6 +20,8 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -160,9 +162,22 @@ class LicenceModel:
     bias: np.ndarray
     sharpness: float
 
-    def evidence(self, words: list[str]) -> np.ndarray:
-        """What each word, with the pair that it ends, adds to the score of each family."""
-        return self.weights[_numbered(self.numbers, words)].sum(axis=1)
+    @cached_property
+    def most(self) -> np.ndarray:
+        """What each n-gram speaks, at most, for any family against unknown."""
+        return (self.weights[:, :-1] - self.weights[:, -1:]).max(axis=1)
+
+    def evidence(self, words: list[str]) -> np.ndarray | None:
+        """What each word, with the pair that it ends, adds to the score of each family.
+
+        None if no stretch of the words can be likelier of any family than unknown.
+        """
+        grams = _numbered(self.numbers, words)
+        gain = np.cumsum(self.most[grams].sum(axis=0), dtype="float64")
+        best = gain - np.minimum.accumulate(np.concatenate([[0.0], gain[:-1]]))
+        if best.max() + (self.bias[:-1] - self.bias[-1]).max() <= 0:
+            return None
+        return self.weights[grams].sum(axis=0)
 
     def family(self, evidence: np.ndarray) -> tuple[str, float]:
         """The likeliest family of the words that `evidence` is for, and its probability."""
@@ -172,9 +187,9 @@ class LicenceModel:
 
 def _numbered(numbers: dict, words: list[str]) -> np.ndarray:
     """Per word, the rows of the word and of the pair that it ends; the first one ends none."""
-    known = numbers.get
-    pairs = [known(pair, 0) for pair in zip(words, words[1:])]
-    return np.array([[known(word, 0) for word in words], [known(None), *pairs]], dtype="int64").T
+    pairs = map(numbers.get, zip(words, words[1:]), repeat(0))
+    return np.array([np.fromiter(map(numbers.get, words, repeat(0)), "int64", len(words)),
+                     np.fromiter(chain([numbers[None]], pairs), "int64", len(words))])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -271,6 +286,8 @@ def _in_paragraph(lines: list[str], said: list[list[str]], model: LicenceModel)
     """First line, last line (from 0), family, probability and wording of the notices in the lines of a paragraph."""
     words = [word for line in said for word in line]
     evidence = model.evidence(words)
+    if evidence is None:
+        return []
     found = []
     for family, start, stop in _stretches(evidence, model.bias):
         # A notice can begin or end with words that it shares with other families.
