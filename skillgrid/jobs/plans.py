@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skillgrid.jobs.common import publish_and_read, tables
 from skillgrid.locations import ensure_checkpoint_dir, output_root, run_folder
 from skillgrid.operators import marts
-from skillgrid.operators.upsert import apply_drops
+from skillgrid.operators.upsert import apply_drops, label_periods
 from skillgrid.plans import publish as pub
 from skillgrid.plans import refresh
 from skillgrid.schemas import EMPLOYEES, TASKS
@@ -39,6 +39,15 @@ def matrix_delta(spark: SparkSession, base: str) -> DataFrame:
     return refresh.matrix_delta(employees, tasks, after_employees, after_tasks)
 
 
+def matrix_history(spark: SparkSession, base: str) -> DataFrame:
+    """Publish, for each employee-task pair of the skills matrix, the periods in which it matched."""
+    employees, tasks, er, tr = tables(spark, base, "employees", "tasks", "employee_records", "task_records")
+    ensure_checkpoint_dir(spark)
+    periods = [label_periods(*side).checkpoint() for side in (
+        (employees, er, EMPLOYEES, marts.EMPLOYEE_MATCH_KEYS), (tasks, tr, TASKS, marts.TASK_MATCH_KEYS))]
+    return publish_and_read(spark, marts.matrix_history(*periods), "matrix_history")
+
+
 def export_matrix_by_country(spark: SparkSession, base: str) -> DataFrame:
     """Write the matrix partitioned by employee country; rows written per country.
 

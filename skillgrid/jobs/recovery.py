@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from skillgrid.jobs.common import publish_and_read, tables
-from skillgrid.operators import labels, records, recovery
+from skillgrid.operators import labels, records, recovery, staffing, upsert
 from skillgrid.operators.marts import EMPLOYEE_MATCH_KEYS, TASK_MATCH_KEYS
 from skillgrid.operators.upsert import apply_drops
 from skillgrid.schemas import EMPLOYEES, TASKS
@@ -52,10 +52,24 @@ def restore_overwritten_values(spark: SparkSession, base: str) -> DataFrame:
     return _for_both(spark, base, _restore)
 
 
+def _with_repaired_labels(spark: SparkSession, employees: DataFrame, tasks: DataFrame) -> list[DataFrame]:
+    fixes = publish_and_read(spark, labels.corrections(employees, tasks), "label_corrections")
+    return [labels.repaired(employees, EMPLOYEE_MATCH_KEYS, fixes), labels.repaired(tasks, TASK_MATCH_KEYS, fixes)]
+
+
 def repair_match_labels(spark: SparkSession, base: str) -> DataFrame:
     """Publish both stored tables with one spelling per label; returns the employee-task pairs this adds to the matrix."""
     employees, tasks = tables(spark, base, "employees", "tasks")
-    fixes = publish_and_read(spark, labels.corrections(employees, tasks), "label_corrections")
-    fixed = [publish_and_read(spark, labels.repaired(side, columns, fixes), name) for side, columns, name in (
-        (employees, EMPLOYEE_MATCH_KEYS, "employees"), (tasks, TASK_MATCH_KEYS, "tasks"))]
+    fixed = [publish_and_read(spark, side, name)
+             for side, name in zip(_with_repaired_labels(spark, employees, tasks), ("employees", "tasks"))]
     return labels.gained_pairs(employees, tasks, *fixed)
+
+
+def staffing_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Per role and site, its tasks and employees, and how many it should have for an even load; labels are repaired first."""
+    return staffing.staffing_targets(*_with_repaired_labels(spark, *tables(spark, base, "employees", "tasks")))
+
+
+def value_origins(spark: SparkSession, base: str) -> DataFrame:
+    """For every value that the drops put into the stored tables, the workbook row that set it."""
+    return _for_both(spark, base, lambda _, stored, raw, spec: upsert.value_origins(stored, raw, spec))

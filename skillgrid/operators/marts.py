@@ -14,7 +14,7 @@ the only exchanges are the matrix join and the competence window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions.text import list_items, row_id
@@ -149,6 +149,34 @@ def matched_pairs(employees: DataFrame, tasks: DataFrame) -> DataFrame:
     return e.join(t, [*cond, F.col("e.part") == F.col("t.part")], "inner")
 
 
+def matrix_history(employees: DataFrame, tasks: DataFrame) -> DataFrame:
+    """For each matched pair, the unbroken periods in which it matched.
+
+    Both sides hold the periods of their match keys, with valid_from and
+    valid_to (null: open). Only where employee and task moved at the same
+    moment can one match follow directly on another of the same pair. Those few
+    are found by joins on the moment too, and are merged; all others stay as joined.
+    """
+    pairs = matched_pairs(employees, tasks)
+    start, end = F.greatest("e.valid_from", "t.valid_from"), F.least("e.valid_to", "t.valid_to")
+    began, ended = (F.col(f"e.{c}") == F.col(f"t.{c}") for c in ("valid_from", "valid_to"))
+    no = F.lit(False)
+
+    def periods(condition: Column) -> DataFrame:
+        overlap = F.coalesce(start < end, F.lit(True))
+        return pairs.where(condition & overlap).select("e.employee_id", "t.task_id", start.alias("valid_from"), end.alias("valid_to"))
+
+    apart = periods(~F.coalesce(began, no) & ~F.coalesce(ended, no))
+    together = periods(began).unionByName(periods(ended & ~F.coalesce(began, no)))
+    order = Window.partitionBy("employee_id", "task_id").orderBy(F.col("valid_from").asc_nulls_first())
+    follows = F.coalesce(F.lag("valid_to").over(order) == F.col("valid_from"), no)
+    merged = (together.withColumn("n", F.row_number().over(order)).withColumn("follows", follows)
+              .withColumn("period", F.sum(F.when(F.col("follows"), 0).otherwise(1)).over(order))
+              .groupBy("employee_id", "task_id", "period")
+              .agg(F.min_by("valid_from", "n").alias("valid_from"), F.max_by("valid_to", "n").alias("valid_to")))
+    return apart.unionByName(merged.drop("period"))
+
+
 def task_sites(tasks: DataFrame) -> DataFrame:
     """Distinct (required_position, country, factory) keys that have tasks."""
     return tasks.select(*TASK_MATCH_KEYS).distinct()

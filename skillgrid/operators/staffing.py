@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions.text import competency_items
+from skillgrid.operators.marts import EMPLOYEE_MATCH_KEYS, TASK_MATCH_KEYS
 
 SITE_ROLE = ("country", "factory", "position")
 
@@ -152,3 +153,40 @@ def weekly_task_plan(employees: DataFrame, tasks: DataFrame) -> DataFrame:
         *kind_of_task, "number", "employee_id")
     return numbered.join(given, [*kind_of_task, "number"], "left").select(
         "task_id", "week_start", F.col("employee_id").isNotNull().alias("staffed"), "employee_id")
+
+
+def staffing_targets(employees: DataFrame, tasks: DataFrame) -> DataFrame:
+    """How many of a position's employees each site should have, so that tasks per employee are as even as they can be.
+
+    Employees are given out one at a time, each to the site with the most tasks
+    per employee so far; sites with none yet come first, those with more tasks
+    before others. Ties go by country, then factory. A site without tasks gets
+    none, unless the position has no tasks anywhere: then all stay.
+
+    Nobody is given out one by one here. A site's next employee is a slot, worth
+    its tasks divided by the employees it has, and a position's E employees take
+    its E best slots. Bounds on that worth tell which slots are surely taken and
+    which can't be; at most two for each site lie between, and only those are sorted.
+    """
+    held = employees.groupBy(*EMPLOYEE_MATCH_KEYS).agg(F.count(F.lit(1)).alias("employees")).withColumn("tasks", F.lit(0))
+    due = tasks.groupBy(*[F.col(t).alias(e) for e, t in zip(EMPLOYEE_MATCH_KEYS, TASK_MATCH_KEYS)]).agg(
+        F.count(F.lit(1)).alias("tasks")).withColumn("employees", F.lit(0))
+    roles = held.unionByName(due).groupBy(*SITE_ROLE).agg(
+        F.sum("tasks").cast("bigint").alias("tasks"), F.sum("employees").cast("bigint").alias("employees"))
+    position = Window.partitionBy("position")
+    roles = (roles.withColumn("all_tasks", F.sum("tasks").over(position))
+             .withColumn("to_give", F.sum("employees").over(position))
+             .withColumn("sites", F.count(F.when(F.col("tasks") > 0, 1)).over(position))
+             .withColumn("sure", F.expr("(tasks * greatest(to_give - sites, 0) + all_tasks - 1) div nullif(all_tasks, 0)"))
+             .withColumn("most", F.expr("(tasks * to_give + all_tasks - 1) div nullif(all_tasks, 0)"))
+             .withColumn("open", F.col("to_give") - F.sum("sure").over(position)))
+    slots = roles.withColumn("has", F.explode_outer(F.expr("CASE WHEN most > sure THEN sequence(sure, most - 1) END")))
+    # tasks / has, exactly: its whole part and 18 decimals, nine at a time.
+    worth = [F.expr(e) for e in ("if(has = 0, tasks, tasks div has)", "if(has = 0, 0, tasks % has * 1000000000 div has)",
+                                 "if(has = 0, 0, tasks % has * 1000000000 % has * 1000000000 div has)")]
+    best_first = position.orderBy(F.col("has").isNull(), F.col("has") != 0, *[w.desc() for w in worth], "country", "factory")
+    taken = F.count(F.when(F.col("has").isNotNull() & (F.col("place") <= F.col("open")), 1))
+    given = slots.withColumn("place", F.row_number().over(best_first)).groupBy(*SITE_ROLE, "tasks", "employees", "all_tasks", "sure").agg(
+        taken.alias("taken"))
+    target = F.when(F.col("all_tasks") == 0, F.col("employees")).otherwise(F.col("sure") + F.col("taken"))
+    return given.select("country", "factory", "position", "tasks", "employees", target.alias("target"))

@@ -175,7 +175,7 @@ def applications(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> Dat
     """Every application of a file's winning row to a key, with the state before it.
 
     One row per (key, accepted file) plus one row per stored key (the start
-    state, `is_stored`). Columns: key, source_file, received_at, is_stored,
+    state, `is_stored`). Columns: key, source_file, sheet_row, received_at, is_stored,
     `v` (values after), `prev` (values before, null for an insertion), and
     `created_at` for stored rows.
     """
@@ -183,11 +183,12 @@ def applications(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> Dat
     values = F.struct(*[F.col(c) for c in spec.value_columns])
     per_file = accepted.groupBy(spec.key, "source_file").agg(
         F.min("received_at").alias("received_at"),
+        F.max("sheet_row").alias("sheet_row"),
         F.max_by(values, F.col("sheet_row")).alias("v")).select(
-        spec.key, "source_file", "received_at", F.lit(False).alias("is_stored"), "v",
+        spec.key, "source_file", "sheet_row", "received_at", F.lit(False).alias("is_stored"), "v",
         F.lit(None).cast("timestamp_ntz").alias("created_at"))
     start = stored.select(
-        spec.key, F.lit(None).cast("string").alias("source_file"),
+        spec.key, F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("sheet_row"),
         F.lit(None).cast(per_file.schema["received_at"].dataType).alias("received_at"),
         F.lit(True).alias("is_stored"), values.alias("v"), F.col("created_at"))
     both = start.unionByName(per_file)
@@ -237,6 +238,38 @@ def changed_columns(stored: DataFrame, records: DataFrame, spec: EntitySpec) ->
         F.lit(spec.name).alias("entity"), "r.column_name", "r.changes", "r.keys_changed")
 
 
+def value_origins(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
+    """For each key and business column that the drops have set, the sheet row that set its present value.
+
+    A row that repeats the stored value sets nothing; one that inserts a key
+    sets all columns, nulls included.
+    """
+    apps = applications(stored, records, spec).where(~F.col("is_stored"))
+    row = F.struct("source_file", "sheet_row")
+    last = apps.groupBy(F.col(spec.key).alias("business_key")).agg(*[
+        F.max_by(row, F.when(F.col("prev").isNull() | changed, F.col("step"))).alias(c) for c, changed in _diff_flags(spec)])
+    origins = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("row")) for c in spec.value_columns]))
+    return last.select("business_key", origins.alias("o")).where("o.row IS NOT NULL").select(
+        F.lit(spec.name).alias("entity"), "business_key", "o.column", "o.row.source_file", "o.row.sheet_row")
+
+
+def label_periods(stored: DataFrame, records: DataFrame, spec: EntitySpec, labels: tuple[str, ...]) -> DataFrame:
+    """The periods in which a key kept the same `labels`, over all accepted drops.
+
+    valid_from is null if the stored table had them already, valid_to if they
+    still hold. Files that arrive at the same moment take effect together.
+    """
+    now = F.struct(*labels).alias("now")
+    moved = accepted_rows(records, spec).groupBy(spec.key, "received_at").agg(
+        F.max_by(F.struct(*labels), F.struct("source_file", "sheet_row")).alias("now"))
+    start = stored.select(spec.key, F.lit(None).cast(moved.schema["received_at"].dataType).alias("received_at"), now)
+    order = Window.partitionBy(spec.key).orderBy(F.col("received_at").asc_nulls_first())
+    opened = (start.unionByName(moved).withColumn("was", F.lag("now").over(order))
+              .where(F.col("was").isNull() | ~F.col("now").eqNullSafe(F.col("was"))))
+    return opened.select(spec.key, "now.*", F.col("received_at").alias("valid_from"),
+                         F.lead("received_at").over(order).alias("valid_to"))
+
+
 def history(stored: DataFrame, records: DataFrame, spec: EntitySpec) -> DataFrame:
     """Every version of each key's business columns, with validity intervals.
 
