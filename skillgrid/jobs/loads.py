@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +43,10 @@ def quarantine_bad_rows(spark: SparkSession, base: str) -> DataFrame:
     """Append this run's rejected rows to the quarantine table and return them."""
     bad = _both(spark, base, records.quarantine)
     path = f"{output_root(spark)}/quarantine"
-    stamped = bad.withColumn("quarantined_at", F.current_timestamp())
+    now = F.lit(datetime.now(timezone.utc))
+    stamped = bad.withColumn("quarantined_at", now)
     stamped.write.mode("append").parquet(path)
-    return bad
+    return spark.read.schema(stamped.schema).parquet(path).where(F.col("quarantined_at") == now).drop("quarantined_at")
 
 
 def header_drift(spark: SparkSession, base: str) -> DataFrame:

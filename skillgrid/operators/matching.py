@@ -9,7 +9,7 @@ employee-task pair; only queries whose output *is* pairs join rows to rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.functions.text import competency_items
@@ -132,9 +132,19 @@ def candidate_tasks_per_employee(employees: DataFrame, tasks: DataFrame) -> Data
 
 
 def vacation_deadline_clash(employees: DataFrame, tasks: DataFrame, window_days: int = 14) -> DataFrame:
-    """Matched pairs whose planned vacation falls within `window_days` before the deadline, or on it."""
-    on_leave = employees.where(F.col("planned_vacation_date").isNotNull())
-    pairs = matched_pairs(on_leave, tasks)
+    """Matched pairs whose planned vacation falls within `window_days` before the deadline, or on it.
+
+    The calendar is cut into spans of one day more than the window, so that a
+    deadline's window touches two at most. Employees and tasks meet by span as
+    well as by match key, and pairs far apart in time are never made.
+    """
+    def span(date: Column) -> Column:
+        return F.floor(F.unix_date(date) / (window_days + 1))
+
+    on_leave = employees.where(F.col("planned_vacation_date").isNotNull()).withColumn("span", span(F.col("planned_vacation_date")))
+    touched = F.array_distinct(F.array(span(F.date_sub("deadline", window_days)), span(F.col("deadline"))))
+    same = [F.col(f"e.{a}") == F.col(f"t.{b}") for a, b in zip((*EMPLOYEE_MATCH_KEYS, "span"), (*TASK_MATCH_KEYS, "span"))]
+    pairs = on_leave.alias("e").join(tasks.withColumn("span", F.explode(touched)).alias("t"), same)
     vac, due = F.col("e.planned_vacation_date"), F.col("t.deadline")
     return pairs.where((vac <= due) & (vac >= F.date_sub(due, window_days))).select(
         F.col("e.employee_id").alias("employee_id"),
