@@ -46,34 +46,39 @@ def similar_pairs_minhash(employees: DataFrame, threshold: float = 0.8, bands: i
     sets cost one signature, not one per employee. Verified set pairs are then
     expanded to their members; employees sharing one set pair up with
     Jaccard 1. Those expansions are output rows, nothing more.
+
+    The band keys are many times larger than the table they come from, which
+    Spark's size estimates don't see. The joins are therefore told to sort and
+    merge: a broadcast would gather all keys in the driver.
     """
-    members = item_sets(employees, "country", "factory")
-    site_sets = members.select("country", "factory", "items").distinct()
-    keyed = site_sets.withColumn("sig", minhash_signature(F.col("items"), bands * rows, seed)).select(
-        "country", "factory", "items",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                 lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    cond = [F.col("a.country") == F.col("b.country"), F.col("a.factory") == F.col("b.factory"),
-            F.col("a.band") == F.col("b.band"), F.col("a.bucket") == F.col("b.bucket"),
-            F.col("a.items") != F.col("b.items")]
-    set_pairs = (a.join(b, cond, "inner")
-                 .select(F.col("a.country").alias("country"), F.col("a.factory").alias("factory"),
-                         F.col("a.items").alias("items_a"), F.col("b.items").alias("items_b"))
-                 .dropDuplicates()
-                 .withColumn("j", jaccard(F.col("items_a"), F.col("items_b")).cast("double"))
-                 .where(F.col("j") >= threshold))
-    ma = members.select("country", "factory", F.col("items").alias("items_a"), F.col("employee_id").alias("employee_a"))
-    mb = members.select("country", "factory", F.col("items").alias("items_b"), F.col("employee_id").alias("employee_b"))
-    across = (set_pairs.join(ma, ["country", "factory", "items_a"]).join(mb, ["country", "factory", "items_b"])
-              .where(F.col("employee_a") < F.col("employee_b"))
-              .select("country", "factory", "employee_a", "employee_b", F.col("j").alias("estimated_jaccard")))
-    mb_same = mb.withColumnRenamed("items_b", "items_a")
-    within = (ma.join(mb_same, ["country", "factory", "items_a"])
-              .where(F.col("employee_a") < F.col("employee_b"))
-              .select("country", "factory", "employee_a", "employee_b",
-                      F.lit(1.0).cast("double").alias("estimated_jaccard")))
-    return across.unionByName(within)
+    site = ["country", "factory"]
+    members = item_sets(employees, *site).where(F.col("country").isNotNull() & F.col("factory").isNotNull())
+    # Kept, so that the generated set ids stay the same wherever they are read.
+    ensure_checkpoint_dir(employees.sparkSession)
+    sets = members.select(*site, "items").distinct().withColumn("set_id", F.monotonically_increasing_id()).checkpoint()
+    people = members.join(sets.hint("merge"), [*site, "items"]).select(*site, "set_id", "employee_id").checkpoint()
+
+    keyed = sets.withColumn("sig", minhash_signature(F.col("items"), bands * rows, seed)).select(
+        "set_id", F.explode(F.transform(
+            F.sequence(F.lit(0), F.lit(bands - 1)),
+            lambda b: F.xxhash64("country", "factory", b, F.slice("sig", b * rows + 1, rows)))).alias("bucket"))
+    found = (keyed.withColumnRenamed("set_id", "a").join(keyed.withColumnRenamed("set_id", "b").hint("merge"), "bucket")
+             .where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    for side in "ab":
+        found = found.join(sets.select(*[F.col(c).alias(f"{side}_{c}") for c in sets.columns]).hint("merge"),
+                           F.col(side) == F.col(f"{side}_set_id"))
+    # Sets of different sites can only share a bucket by a collision of hashes.
+    alike = (found.where((F.col("a_country") == F.col("b_country")) & (F.col("a_factory") == F.col("b_factory")))
+             .select("a", "b", jaccard(F.col("a_items"), F.col("b_items")).cast("double").alias("j"))
+             .where(F.col("j") >= threshold))
+    both_ways = alike.unionByName(alike.select(F.col("b").alias("a"), F.col("a").alias("b"), "j"))
+
+    first = people.select(*site, F.col("set_id").alias("a"), F.col("employee_id").alias("employee_a"))
+    second = people.select(F.col("set_id").alias("b"), F.col("employee_id").alias("employee_b"))
+    across = both_ways.join(first.hint("merge"), "a").join(second.hint("merge"), "b")
+    within = first.join(second.hint("merge"), F.col("a") == F.col("b")).withColumn("j", F.lit(1.0))
+    return across.unionByName(within, allowMissingColumns=True).where(F.col("employee_a") < F.col("employee_b")).select(
+        *site, "employee_a", "employee_b", F.col("j").alias("estimated_jaccard"))
 
 
 def _token_ranks(sets: DataFrame) -> DataFrame:
