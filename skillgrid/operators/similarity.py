@@ -95,7 +95,7 @@ def similar_pairs_minhash(employees: DataFrame, threshold: float = 0.8, bands: i
 
 
 def _token_ranks(sets: DataFrame) -> DataFrame:
-    """Global item order for prefix filtering: rarest first, ties by code point.
+    """A number for each item: rarest first, ties by code point.
 
     One row per distinct item, so this single ordering window runs over the
     item vocabulary, not over employees.
