@@ -8,6 +8,7 @@ from functools import reduce
 
 import xxhash
 
+from skillgrid.llm import line_dedup
 from skillgrid.llm.line_dedup import RUNS, _mark, drop_repeated_lines, line_runs, repeated_lines
 
 SCHEMA = "doc_id bigint, text string, Removed_Lines string"
@@ -120,6 +121,22 @@ def test_a_run_that_many_unlike_lines_share(spark):
     assert all(r.doc_id >= 10_000 for r in removed) and len(removed) >= 1470
 
 
+def test_near_lines_that_stand_apart_among_the_lines_of_a_run_are_compared(spark, monkeypatch):
+    # All start alike. Near ones have one more word in common, but no other run of three.
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=8))
+    start = [word() for _ in range(11)]
+    rows = [(i, " ".join([*start, *(word() for _ in range(4))])) for i in range(300)]
+    for i in range(150):
+        common = word()
+        rows += [(n + i, " ".join([*start, word(), word(), common, word()])) for n in (1000, 2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for crowd in (1000, 20):
+        monkeypatch.setattr(line_dedup, "CROWD", crowd)
+        removed = [r.doc_id for r in repeated_lines(docs).collect()]
+        assert min(removed) >= 2000 and len(removed) >= 145
+
+
 def test_very_long_lines_and_documents_of_many_lines(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(15_000)]
