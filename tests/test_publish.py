@@ -7,6 +7,8 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
+
 from skillgrid.jobs import plans
 from skillgrid.locations import output_root
 from skillgrid.operators import marts
@@ -30,6 +32,17 @@ def test_incomplete_version_is_never_served(spark):
     assert spark.table("numbers").count() == 5
 
 
+def test_partitions_are_written_without_sorting_all_rows(spark, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a: seen.append(int(spark.conf.get(setting))) or write(*a))
+    before, root = spark.conf.get(setting), tempfile.mkdtemp(prefix="publish-")
+    # More folders than a task keeps open.
+    rows = spark.range(1000).selectExpr("id", "concat('site ', id % 120) AS site").coalesce(1)
+    publish(rows, root, "t", partition_by=["site"])
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    assert sorted(read_published(spark, root, "t", rows.schema).collect()) == sorted(rows.collect())
+
+
 def test_new_version_replaces_old_as_a_whole(spark):
     root = tempfile.mkdtemp(prefix="publish-")
     publish(spark.range(3), root, "t")
