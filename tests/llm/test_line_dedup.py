@@ -9,6 +9,7 @@ from functools import reduce
 import xxhash
 
 from skillgrid.llm import line_dedup
+from skillgrid.llm.common import stored
 from skillgrid.llm.line_dedup import RUNS, _mark, drop_repeated_lines, line_runs, repeated_lines
 
 SCHEMA = "doc_id bigint, text string, Removed_Lines string"
@@ -137,6 +138,28 @@ def test_near_lines_that_stand_apart_among_the_lines_of_a_run_are_compared(spark
         assert min(removed) >= 2000 and len(removed) >= 145
 
 
+def test_lines_that_quote_one_passage_are_compared_without_writing_out_their_pairs(spark, monkeypatch):
+    rng = random.Random(11)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=8)) for _ in range(n)]
+    passage, rows = prose(30), []
+    for i in range(400):
+        own = prose(10)
+        rows.append((i, " ".join([*own, *passage])))
+        if i < 20:
+            rows.append((1000 + i, " ".join([*own[:5], *prose(5), *passage])))
+    sizes = []
+
+    def counted(df):
+        kept = stored(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    removed = repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.doc_id for r in removed) == list(range(1000, 1020))
+    assert max(sizes) <= 2 * RUNS * len(rows)
+
+
 def test_very_long_lines_and_documents_of_many_lines(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(15_000)]
