@@ -8,9 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from skillgrid.operators.records import conform, violations
+from skillgrid.operators.records import checked_rows, conform, violations
 from skillgrid.operators.upsert import apply_drops
-from skillgrid.schemas import EMPLOYEES, STORED_SCHEMAS, TASKS
+from skillgrid.schemas import EMPLOYEES, ENTITIES, STORED_SCHEMAS, TASKS
 
 RAW = "source_file string, file_modified_at timestamp, received_at timestamp, sheet_row int, record string"
 T1 = dt.datetime(2026, 8, 1, 10, 0)
@@ -109,3 +109,10 @@ def test_superseded_bad_row_still_rejects_its_file(spark):
     assert got == {"E1": (31, T1), "E2": (40, T1)}
     ids = {r["employee_id"]: r["id"] for r in out}
     assert 0 < ids["E1"] < ids["E2"]
+
+
+def test_checked_rows_look_each_cell_up_once(spark):
+    records = spark.createDataFrame([], "source_file string, sheet_row int, received_at timestamp, record string")
+    for spec in ENTITIES.values():
+        plan = checked_rows(records, spec)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("element_at(") == 2 * len(spec.fields), spec.name  # once to see whether it is missing
