@@ -73,3 +73,19 @@ def test_a_very_long_text(spark):
     docs = spark.createDataFrame([(1, copied), (2, own + copied)], "doc_id bigint, text string")
     removed = {r.doc_id: r.n_removed for r in drop_repeated_text(docs).collect()}
     assert removed == {1: 0, 2: 5_000}
+
+
+def test_rows_that_come_twice_lose_the_same_bytes(spark):
+    texts = made_up_texts()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = drop_repeated_text(docs.union(docs).repartition(3)).collect()
+    assert len(got) == 2 * len(texts)
+    assert len({(r.doc_id, r.n_removed, r.kept_sha256) for r in got}) == len(texts)
+
+
+def test_repeated_phrases_are_found_in_one_shuffle_without_texts(spark):
+    docs = spark.createDataFrame(list(made_up_texts().items()), "doc_id bigint, text string")
+    plan = repeated_text._repeated_phrases(docs, 100)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(trigger" in shuffles[0]
+    assert "Join" not in plan
