@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions.time import utc_wall_clock
+from skillgrid.locations import ensure_checkpoint_dir
 from skillgrid.operators.records import checked_rows
 from skillgrid.schemas import EntitySpec
 
@@ -115,9 +116,16 @@ def _loaded_parts(stored: DataFrame, records: DataFrame, spec: EntitySpec,
     + (sheet_row of the key's first row). Distinct first rows get distinct
     ids, increasing in drop order, with gaps, and without a global sort of
     data rows.
+
+    The table of files is read more than once, so it is stored first, at one
+    row per file; otherwise each read checks all rows anew. If `checked` is
+    persisted, this also fills it before queries that run side by side need it,
+    which would each compute the rows they miss.
     """
     checked = checked if checked is not None else checked_rows(records, spec)
-    offsets = file_offsets(file_checks(checked)).withColumnRenamed("offset_file", "source_file")
+    ensure_checkpoint_dir(stored.sparkSession)
+    files = file_checks(checked).checkpoint()
+    offsets = file_offsets(files).withColumnRenamed("offset_file", "source_file")
     accepted = checked.join(offsets, "source_file", "inner")
     base = max_stored_id(stored)
     return winners(accepted, spec, order).select(

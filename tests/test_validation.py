@@ -116,3 +116,18 @@ def test_checked_rows_look_each_cell_up_once(spark):
     for spec in ENTITIES.values():
         plan = checked_rows(records, spec)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("element_at(") == 2 * len(spec.fields), spec.name  # once to see whether it is missing
+
+
+def test_a_load_reads_the_drop_rows_once_after_the_files_are_judged(spark):
+    stored = spark.createDataFrame([], STORED_SCHEMAS["employees"])
+    loaded = apply_drops(stored, frame(spark, [employee(Employee_ID="E1")]), EMPLOYEES)
+    leaves = loaded._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").splitlines()
+    assert sum("record#" in leaf for leaf in leaves) == 1
+
+
+def test_rows_that_come_twice_or_without_a_file_name(spark):
+    stored = spark.createDataFrame([], STORED_SCHEMAS["employees"])
+    named = frame(spark, [employee(Employee_ID="E1", Age=30), employee(Employee_ID="E2", Age=40)], name="b1", at=T1)
+    nameless = frame(spark, [employee(Employee_ID="E3", Age=50)], name=None, at=T1)
+    out = apply_drops(stored, named.unionByName(named).unionByName(nameless), EMPLOYEES).collect()
+    assert sorted((r["employee_id"], r["age"]) for r in out) == [("E1", 30), ("E2", 40)]
